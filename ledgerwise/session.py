@@ -33,9 +33,10 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or a directory already set on the context).
-    Jobs never fall back to a machine-local temporary folder: on a cluster such a
-    folder is not visible to the other executors and is lost with its machine.
+    Read from ``spark.checkpoint.dir`` (or a directory already set on the context),
+    else a folder under the catalog's warehouse directory. Jobs never fall back to a
+    machine-local temporary folder: on a cluster such a folder is not visible to the
+    other executors and is lost with its machine.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
@@ -46,9 +47,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current.isDefined():
             root = posixpath.dirname(current.get().rstrip("/"))
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running jobs"
-        )
+        # The catalog's warehouse folder is the other location a cluster configures
+        # as shared storage; intermediate tables go beside the managed tables there.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        root = warehouse.rstrip("/") + "/_checkpoints"
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
