@@ -93,6 +93,15 @@ def stamp(df: DataFrame, table: str) -> DataFrame:
     return df.select(*body, ingested.alias("_ingested_at"), source.alias("_source_system"))
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder (on any Hadoop file system) if it does not exist yet."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
+
+
 def _load(reader, spec: SourceFormat, source_dir: str) -> DataFrame:
     # The folder itself, searched recursively for the format's files: listing one root
     # stays a single recursive listing however many load files it holds.
@@ -146,6 +155,7 @@ def start_landing(
     """Start landing one raw table's source files; returns the running query."""
     configure(spark)
     declare_raw_table(spark, table, table_dir)
+    ensure_folder(spark, source_dir)
     rows = read_source_stream(spark, table, source_dir, max_files)
     writer = (
         rows.writeStream.format("parquet")
