@@ -139,8 +139,11 @@ def stg_currency_rates(raw_rates: DataFrame) -> DataFrame:
     )
 
 
-def parse_events(raw_app_events: DataFrame) -> DataFrame:
-    """Parse each event whose payload is a JSON object into envelope and detail fields."""
+def parse_events(raw_app_events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Parse each event whose payload is a JSON object into envelope and detail fields.
+
+    ``carry`` names input columns to pass through after the staged columns.
+    """
     doc = J.parse(F.col("event_payload"))
     details = J.field(doc, "$.details")
     return raw_app_events.where(J.is_object_text(F.col("event_payload"))).select(
@@ -156,6 +159,7 @@ def parse_events(raw_app_events: DataFrame) -> DataFrame:
         J.json_text(details).alias("details_payload"),
         "_ingested_at",
         "_source_system",
+        *carry,
     )
 
 
