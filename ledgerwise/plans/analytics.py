@@ -16,11 +16,12 @@ from ledgerwise.plans import mart, staging
 from ledgerwise.warehouse import Warehouse
 
 MONEY = "decimal(38,9)"
-ZERO = F.lit(0).cast(MONEY)
+def zero():
+    return F.lit(0).cast(MONEY)
 
 
 def _money_sum(col) -> F.Column:
-    return F.coalesce(F.sum(col), ZERO).cast(MONEY)
+    return F.coalesce(F.sum(col), zero()).cast(MONEY)
 
 
 def _debit(col_amount="transaction_amount", col_uah="transaction_amount_uah"):
@@ -192,7 +193,7 @@ def customer_360(wh: Warehouse) -> DataFrame:
         "customer_id", "first_name", "last_name", "status",
         F.coalesce("account_count", F.lit(0)).cast("bigint").alias("account_count"),
         F.coalesce("transaction_count", F.lit(0)).cast("bigint").alias("transaction_count"),
-        F.coalesce("debit_uah", ZERO).cast(MONEY).alias("debit_uah"),
+        F.coalesce("debit_uah", zero()).cast(MONEY).alias("debit_uah"),
         "last_transaction_date",
         F.coalesce("event_count", F.lit(0)).cast("bigint").alias("event_count"),
         "last_event_at",
