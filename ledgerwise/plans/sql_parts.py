@@ -243,6 +243,13 @@ dim_customer AS (
         OR status IS DISTINCT FROM p_status
 )"""
 
+FIRST_IMAGE_CTES = f"""
+first_transactions AS (
+  SELECT {CLEAN_TRANSACTION_COLUMNS}
+  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY _ingested_at ASC, {TIE_TRANSACTIONS}) AS rn
+        FROM raw_transactions) WHERE rn = 1
+)"""
+
 FACT_CTES = f"""
 daily_rates AS (
   SELECT currency_code, rate_date, rate_to_uah FROM (
@@ -274,7 +281,11 @@ fact AS (
   WHERE t.transaction_timestamp IS NOT NULL
 )"""
 
-def with_ctes(select: str, extra: str = "") -> str:
-    """A statement over every staging table, the history, the fact and ``extra`` CTEs."""
+def with_ctes(select: str, extra: str = "", transactions: str = "latest_transactions") -> str:
+    """A statement over every staging table, the history, the fact and ``extra`` CTEs.
+
+    ``transactions`` names the image each fact row is built from.
+    """
     more = f",\n{extra}\n" if extra else "\n"
-    return f"WITH {STAGING_CTES},\n{HISTORY_CTES},\n{FACT_CTES}{more}{select}"
+    fact = FACT_CTES.replace("FROM latest_transactions t", f"FROM {transactions} t")
+    return f"WITH {STAGING_CTES},\n{FIRST_IMAGE_CTES},\n{HISTORY_CTES},\n{fact}{more}{select}"
