@@ -1,6 +1,6 @@
 """Approximate reports: sketches that stay cheap however large the tables grow.
 
-Each one is a mergeable sketch (HyperLogLog++ for distinct counts, a quantile summary
+Each one is a mergeable sketch (an HLL sketch for distinct counts, a quantile summary
 for percentiles) computed partially on every partition and merged after the shuffle,
 so memory per group is fixed and no group's rows are ever gathered in one place.
 """
@@ -14,15 +14,16 @@ from ledgerwise.functions.parsing import utc_date
 from ledgerwise.plans import mart, staging
 from ledgerwise.warehouse import Warehouse
 
-# Relative standard deviation of the distinct-count sketch; 2% is four deviations.
-DISTINCT_RSD = 0.005
+# Size of the distinct-count sketch (2^16 buckets): about 0.4% standard error once
+# large; small days are counted exactly by the sketch's list mode.
+DISTINCT_LG_K = 16
 # Quantile summary accuracy: rank error at most 1/accuracy.
 QUANTILE_ACCURACY = 10_000
 # Heavy hitters: reported when their share is at least this (between 0.5% and 1%).
 HEAVY_HITTER_SHARE = 0.0075
 
 
-def approx_daily_active_customers(wh: Warehouse, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_active_customers(wh: Warehouse, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Approximate distinct active customers per UTC day (app events and transactions)."""
     events = staging.stg_app_events(wh.raw("raw_app_events")).select(
         "customer_id", utc_date(F.col("event_timestamp")).alias("activity_date")
@@ -36,8 +37,9 @@ def approx_daily_active_customers(wh: Warehouse, rsd: float = DISTINCT_RSD) -> D
     active = events.unionByName(tx).where(
         F.col("customer_id").isNotNull() & F.col("activity_date").isNotNull()
     )
-    return active.groupBy("activity_date").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_active_customers")
+    sketches = active.groupBy("activity_date").agg(F.hll_sketch_agg("customer_id", lg_k).alias("_sketch"))
+    return sketches.select(
+        "activity_date", F.hll_sketch_estimate("_sketch").cast("double").alias("approx_active_customers")
     )
 
 
