@@ -1,8 +1,10 @@
 """JSON access on landed payload text, through Spark's VARIANT type.
 
-Payloads are parsed once per row into a variant; fields are read by path from it.
-Variant keeps decimal digits exactly (unlike a round trip through double) and parses
-each document once however many fields are read.
+Payloads are parsed once per row into a variant column; fields are read by path from
+it. Variant keeps decimal digits exactly (unlike a round trip through double). Jobs
+project the parsed document as its own column first (``with_document``): the
+optimizer does not copy an expensive expression into every reader of its alias, so
+each document is parsed once however many fields are read.
 """
 
 from __future__ import annotations
@@ -16,21 +18,17 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+_KIND_OF_SCHEMA = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
+
+
 def kind(value: Column) -> Column:
     """JSON type of a variant: string, number, boolean, array, object or null.
 
     NULL when the value itself is missing (a path that does not exist).
     """
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(schema == "VOID", "null")
-        .when(schema == "STRING", "string")
-        .when(schema == "BOOLEAN", "boolean")
-        .when(schema.startswith("OBJECT"), "object")
-        .when(schema.startswith("ARRAY"), "array")
-        .otherwise("number")
-    )
+    head = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    names = F.create_map(*[F.lit(x) for pair in _KIND_OF_SCHEMA.items() for x in pair])
+    return F.when(value.isNotNull(), F.coalesce(names[head], F.lit("number")))
 
 
 def field(value: Column, path: str) -> Column:
@@ -50,7 +48,29 @@ def scalar_text(value: Column) -> Column:
 
 def json_text(value: Column) -> Column:
     """JSON text of any variant value; NULL for JSON null and missing values."""
-    return F.when(kind(value) != "null", F.to_json(value))
+    return F.when(value.isNotNull() & ~F.is_variant_null(value), F.to_json(value))
+
+
+def with_document(df, text: str, name: str = "_doc"):
+    """``df`` plus the parsed variant of its ``text`` column, for reading many fields.
+
+    Parsing is the expensive step, and the optimizer would otherwise copy it into every
+    filter that later reads a field (filters are pushed below projections by
+    substituting their expressions). Guarding the parse with the partition id, which is
+    not deterministic, keeps such filters above it: each document is parsed once per
+    row. Filters on the raw columns belong before this step.
+    """
+    return df.withColumn(name, F.when(F.spark_partition_id() >= 0, parse(F.col(text))))
+
+
+def is_object_doc(text: Column, doc: Column) -> Column:
+    """True when ``doc`` (the parsed ``text``) is a JSON object."""
+    return doc.isNotNull() & text.rlike(r"^[ \t\n\r]*\{")
+
+
+def is_array_doc(text: Column, doc: Column) -> Column:
+    """True when ``doc`` (the parsed ``text``) is a JSON array."""
+    return doc.isNotNull() & text.rlike(r"^[ \t\n\r]*\[")
 
 
 def is_object_text(text: Column) -> Column:

@@ -112,17 +112,25 @@ def latest_transactions(raw_transactions: DataFrame) -> DataFrame:
 
 def rate_elements(raw_rates: DataFrame) -> DataFrame:
     """One row per element of each rates response whose root is a JSON array."""
-    doc = J.parse(F.col("rates_payload"))
-    elements = F.try_variant_get(doc, "$", "array<variant>")
-    return raw_rates.where(J.is_array_text(F.col("rates_payload"))).select(
-        "_request_date", "_ingested_at", F.explode(elements).alias("_rate")
+    docs = J.with_document(raw_rates, "rates_payload")
+    doc = F.col("_doc")
+    return docs.where(J.is_array_doc(F.col("rates_payload"), doc)).select(
+        "_request_date",
+        "_ingested_at",
+        F.explode(F.try_variant_get(doc, "$", "array<variant>")).alias("_rate"),
     )
 
 
 def stg_currency_rates(raw_rates: DataFrame) -> DataFrame:
     """Flatten each exchange-rate response into one typed row per currency element."""
-    rate = F.col("_rate")
-    rate_value = J.field(rate, "$.rate")
+    elements = rate_elements(raw_rates).select(
+        "_request_date",
+        "_ingested_at",
+        J.field(F.col("_rate"), "$.rate").alias("_rate_value"),
+        J.field(F.col("_rate"), "$.exchangedate").alias("_date_value"),
+        J.field(F.col("_rate"), "$.cc").alias("_cc_value"),
+    )
+    rate_value = F.col("_rate_value")
     rate_kind = J.kind(rate_value)
     rate_to_uah = F.when(
         rate_kind == "number", F.try_variant_get(rate_value, "$", "decimal(38,9)")
@@ -130,33 +138,50 @@ def stg_currency_rates(raw_rates: DataFrame) -> DataFrame:
         rate_kind == "string",
         parse_decimal(trim_unicode(F.try_variant_get(rate_value, "$", "string"))),
     )
-    return rate_elements(raw_rates).select(
+    return elements.select(
         F.col("_request_date").alias("rate_date"),
-        parse_dmy(J.scalar_text(J.field(rate, "$.exchangedate"))).alias("exchange_date"),
-        F.upper(J.scalar_text(J.field(rate, "$.cc"))).alias("currency_code"),
+        parse_dmy(J.scalar_text(F.col("_date_value"))).alias("exchange_date"),
+        F.upper(J.scalar_text(F.col("_cc_value"))).alias("currency_code"),
         rate_to_uah.alias("rate_to_uah"),
         "_ingested_at",
     )
 
 
+EVENT_FIELDS = {
+    "event_id": "$.eventId",
+    "customer_id": "$.customerId",
+    "event_type": "$.eventType",
+    "_timestamp": "$.timestamp",
+    "device": "$.details.device",
+    "ip_address": "$.details.ipAddress",
+    "feature_name": "$.details.featureName",
+}
+
+
 def parse_events(raw_app_events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Parse each event whose payload is a JSON object into envelope and detail fields.
 
-    ``carry`` names input columns to pass through after the staged columns.
+    ``carry`` names input columns to pass through after the staged columns. The payload
+    is parsed once; each field is extracted once and then typed.
     """
-    doc = J.parse(F.col("event_payload"))
-    details = J.field(doc, "$.details")
-    return raw_app_events.where(J.is_object_text(F.col("event_payload"))).select(
-        J.scalar_text(J.field(doc, "$.eventId")).alias("event_id"),
-        J.scalar_text(J.field(doc, "$.customerId")).alias("customer_id"),
-        J.scalar_text(J.field(doc, "$.eventType")).alias("event_type"),
-        parse_instant(J.scalar_text(J.field(doc, "$.timestamp")), ISO_INSTANT_ZONED).alias(
-            "event_timestamp"
-        ),
-        J.scalar_text(J.field(details, "$.device")).alias("device"),
-        J.scalar_text(J.field(details, "$.ipAddress")).alias("ip_address"),
-        J.scalar_text(J.field(details, "$.featureName")).alias("feature_name"),
-        J.json_text(details).alias("details_payload"),
+    docs = J.with_document(raw_app_events, "event_payload")
+    doc = F.col("_doc")
+    fields = docs.where(J.is_object_doc(F.col("event_payload"), doc)).select(
+        *[J.field(doc, path).alias(name) for name, path in EVENT_FIELDS.items()],
+        J.field(doc, "$.details").alias("_details"),
+        "_ingested_at",
+        "_source_system",
+        *carry,
+    )
+    return fields.select(
+        J.scalar_text(F.col("event_id")).alias("event_id"),
+        J.scalar_text(F.col("customer_id")).alias("customer_id"),
+        J.scalar_text(F.col("event_type")).alias("event_type"),
+        parse_instant(J.scalar_text(F.col("_timestamp")), ISO_INSTANT_ZONED).alias("event_timestamp"),
+        J.scalar_text(F.col("device")).alias("device"),
+        J.scalar_text(F.col("ip_address")).alias("ip_address"),
+        J.scalar_text(F.col("feature_name")).alias("feature_name"),
+        J.json_text(F.col("_details")).alias("details_payload"),
         "_ingested_at",
         "_source_system",
         *carry,
