@@ -2,18 +2,20 @@
 
 A version opens when a tracked attribute differs (NULL equal to NULL) from the
 previous kept image of the same key; it stays valid on the half-open interval
-[valid_from, valid_to) until the next version opens. Both window steps use one
-window specification, so one shuffle and one sort serve the change test and the
-interval close.
+[valid_from, valid_to) until the next version opens. Previous and next images come
+from ``operators.scan.neighbours``: a window per key, or for a key with very many
+images a range-partitioned scan that spreads it over balanced tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwise.operators.scan import HOT_KEY_ROWS, neighbours
+
 
 def change_points(
     images: DataFrame,
@@ -21,28 +23,29 @@ def change_points(
     order: Sequence[str],
     tracked: Sequence[Column],
     valid_from: str = "valid_from",
+    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Keep the images whose tracked values differ from the previous image's, and close
     each kept image's interval at the next kept image.
 
-    ``images`` is ordered per key by ``order``; the first column of ``order`` is the
-    version start. Adds ``valid_from``, ``valid_to``, ``is_current`` and ``is_first``
-    (the key's earliest version).
+    ``images`` is ordered per key by ``order`` (a total order within a key); the first
+    column of ``order`` is the version start. Adds ``valid_from``, ``valid_to``,
+    ``is_current`` and ``is_first`` (the key's earliest version). A key with more than
+    ``hot_key_rows`` images is spread over range partitions (see ``neighbours``).
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    state = F.struct(*tracked)
-    kept = (
-        images.withColumn("_state", state)
-        .withColumn("_prev_state", F.lag("_state").over(w))
-        .where(F.col("_prev_state").isNull() | ~F.col("_state").eqNullSafe(F.col("_prev_state")))
-        .drop("_state", "_prev_state")
-    )
     start = order[0]
+    stated = images.withColumn("_state", F.struct(*tracked))
+    compared = neighbours(stated, key, order, ["_state"], hot_key_rows)
+    kept = compared.where(
+        F.col("_prev__state").isNull() | ~F.col("_state").eqNullSafe(F.col("_prev__state"))
+    ).drop("_state", "_prev__state", "_next__state")
+    closed = neighbours(kept.withColumn("_start", F.col(start)), key, order, ["_start"], hot_key_rows)
     return (
-        kept.withColumn(valid_from, F.col(start))
-        .withColumn("valid_to", F.lead(start).over(w))
+        closed.withColumn(valid_from, F.col(start))
+        .withColumn("valid_to", F.col("_next__start"))
         .withColumn("is_current", F.col("valid_to").isNull())
-        .withColumn("is_first", F.lag(start).over(w).isNull())
+        .withColumn("is_first", F.col("_prev__start").isNull())
+        .drop("_start", "_prev__start", "_next__start")
     )
 
 

@@ -26,15 +26,24 @@ def running_sum(
     out: str,
     partitions: int | None = None,
     checkpoint_root: str | None = None,
+    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """Adds ``out``: the sum of ``value`` over this row and all earlier rows of its key
     in ``order`` (which must be a total order within a key). NULL values add nothing;
-    the total is 0 until the first non-NULL value."""
+    the total is 0 until the first non-NULL value.
+
+    With ``hot_key_rows`` set, a plain window per key is used while no key has more rows
+    than that; otherwise (and by default) the range-partitioned scan."""
     spark = df.sparkSession
-    _ensure_checkpoint_dir(spark, checkpoint_root)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     value_type = dict(df.dtypes)[value]
     zero = F.lit(0).cast(value_type)
+    if hot_key_rows is not None and largest_group(df, key) <= hot_key_rows:
+        w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order]).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        return df.withColumn(out, F.sum(F.coalesce(F.col(value), zero)).over(w).cast(value_type))
+    _ensure_checkpoint_dir(spark, checkpoint_root)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
         .withColumn("_part", F.spark_partition_id())
@@ -67,3 +76,75 @@ def _ensure_checkpoint_dir(spark, root: str | None) -> None:
         spark.sparkContext.setCheckpointDir(root)
     else:
         checkpoint_root(spark)
+
+
+# Neighbouring rows --------------------------------------------------------------------
+
+# A key with more rows than this is spread over range partitions instead of being
+# handled by one window task.
+HOT_KEY_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, key: str) -> int:
+    """Row count of the largest key (a map-side-combined count; one small job)."""
+    top = df.groupBy(key).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def neighbours(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    cols: Sequence[str],
+    hot_key_rows: int | None = HOT_KEY_ROWS,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Adds ``_prev_<c>`` and ``_next_<c>``: the values of ``c`` in the previous and the
+    next row of the same key, in ascending ``order`` (NULL first; a total order within a
+    key). NULL at a key's first / last row.
+
+    When no key has more than ``hot_key_rows`` rows this is a plain window per key.
+    Otherwise rows are range-partitioned on (key, order) so a hot key spreads over many
+    balanced partitions; neighbours inside a partition come from a window over
+    (partition, key), and the rows at partition edges take theirs from a small table of
+    each (partition, key)'s first and last row.
+    """
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    if hot_key_rows is not None and largest_group(df, key) <= hot_key_rows:
+        w = Window.partitionBy(key).orderBy(*sort)
+        return df.withColumns(
+            {**{f"_prev_{c}": F.lag(c).over(w) for c in cols}, **{f"_next_{c}": F.lead(c).over(w) for c in cols}}
+        )
+    spark = df.sparkSession
+    _ensure_checkpoint_dir(spark, None)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, F.col(key), *sort)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    w = Window.partitionBy("_part", key).orderBy(*sort)
+    local = ranged.withColumns(
+        {
+            **{f"_lp_{c}": F.lag(c).over(w) for c in cols},
+            **{f"_ln_{c}": F.lead(c).over(w) for c in cols},
+            "_head": F.row_number().over(w) == 1,
+            "_tail": F.lead(F.lit(1)).over(w).isNull(),
+        }
+    )
+    row = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_v_{c}") for c in cols])
+    ends = ranged.groupBy("_part", key).agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
+    wb = Window.partitionBy(key).orderBy("_part")
+    edges = ends.select(
+        "_part", key, F.lag("_last").over(wb).alias("_before"), F.lead("_first").over(wb).alias("_after")
+    )
+    out = local.join(edges, ["_part", key])
+    return out.withColumns(
+        {
+            **{f"_prev_{c}": F.when(F.col("_head"), F.col(f"_before._v_{c}")).otherwise(F.col(f"_lp_{c}"))
+               for c in cols},
+            **{f"_next_{c}": F.when(F.col("_tail"), F.col(f"_after._v_{c}")).otherwise(F.col(f"_ln_{c}"))
+               for c in cols},
+        }
+    ).drop("_part", "_head", "_tail", "_before", "_after", *[f"_lp_{c}" for c in cols],
+           *[f"_ln_{c}" for c in cols])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.parsing import month_start, utc_date
 from ledgerwise.operators.latest import earliest_per_key, latest_per_key
-from ledgerwise.operators.scan import running_sum
+from ledgerwise.operators.scan import HOT_KEY_ROWS, running_sum
 from ledgerwise.plans import mart, staging
 from ledgerwise.warehouse import Warehouse
 
@@ -148,6 +148,7 @@ def account_running_flow(wh: Warehouse) -> DataFrame:
         order=["transaction_timestamp", "transaction_id"],
         value="transaction_amount_uah",
         out="running_uah",
+        hot_key_rows=HOT_KEY_ROWS,
     ).select(
         "account_id", "transaction_id", "transaction_timestamp", "transaction_amount_uah",
         F.col("running_uah").cast(MONEY).alias("running_uah"),

@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerwise.functions import json as J
 from ledgerwise.operators.latest import earliest_per_key
+from ledgerwise.operators.scan import HOT_KEY_ROWS, neighbours, running_sum
 from ledgerwise.plans.staging import parse_events
 from ledgerwise.schemas import RAW_SCHEMAS
 from ledgerwise.session import configure
@@ -239,11 +240,16 @@ def read_hourly_counts(spark: SparkSession, out_root: str) -> DataFrame:
 SESSION_GAP_MINUTES = 30
 
 
-def app_sessions(staged: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+def app_sessions(
+    staged: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, hot_key_rows: int | None = HOT_KEY_ROWS
+) -> DataFrame:
     """Sessions per customer: events less than ``gap`` apart belong together.
 
     Each event id counts once (its earliest-landed copy). Recomputed from the staged
-    log, so late events merge into the right session whatever their arrival order.
+    log, so late events merge into the right session whatever their arrival order. A
+    session starts where the gap to the previous event is at least ``gap``; session
+    numbers are running counts of starts. Both steps spread a customer with very many
+    events over balanced partitions (see ``operators.scan``).
     """
     events = staged.where(
         F.col("event_id").isNotNull()
@@ -252,12 +258,19 @@ def app_sessions(staged: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> D
     ).select("event_id", "customer_id", "event_timestamp", "_ingested_at")
     first = earliest_per_key(events, ["event_id"], ["_ingested_at"])
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
-    w = Window.partitionBy("customer_id").orderBy("event_timestamp", "event_id")
-    prev = F.lag("event_timestamp").over(w)
-    starts = first.withColumn(
-        "_new", F.when(prev.isNull() | (F.col("event_timestamp") >= prev + gap), 1).otherwise(0)
-    ).withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return starts.groupBy("customer_id", "_session").agg(
+    prev = neighbours(first, "customer_id", ["event_timestamp", "event_id"], ["event_timestamp"], hot_key_rows)
+    flagged = prev.withColumn(
+        "_new",
+        F.when(
+            F.col("_prev_event_timestamp").isNull()
+            | (F.col("event_timestamp") >= F.col("_prev_event_timestamp") + gap),
+            1,
+        ).otherwise(0),
+    )
+    numbered = running_sum(
+        flagged, "customer_id", ["event_timestamp", "event_id"], "_new", "_session", hot_key_rows=hot_key_rows
+    )
+    return numbered.groupBy("customer_id", "_session").agg(
         F.min("event_timestamp").alias("session_start"),
         (F.max("event_timestamp") + gap).alias("session_end"),
         F.count(F.lit(1)).alias("event_count"),

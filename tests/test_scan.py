@@ -21,3 +21,34 @@ def test_running_sum_matches_brute_force_with_hot_key(spark):
         totals[k] = totals.get(k, Decimal(0)) + (v or Decimal(0))
         expected[i] = totals[k]
     assert got == expected
+
+
+def test_neighbours_spread_path_equals_window(spark):
+    from ledgerwise.operators.scan import neighbours
+
+    rng = random.Random(9)
+    rows = [("hot" if rng.random() < 0.7 else f"k{rng.randrange(20)}", i, rng.choice(["a", "b", None]))
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, ts int, v string")
+    spread = neighbours(df, "k", ["ts"], ["v"], hot_key_rows=0, partitions=6)
+    window = neighbours(df, "k", ["ts"], ["v"], hot_key_rows=10**12)
+    cols = ["k", "ts", "v", "_prev_v", "_next_v"]
+    assert sorted(spread.select(*cols).collect()) == sorted(window.select(*cols).collect())
+
+
+def test_history_and_sessions_spread_path(spark, odd):
+    from ledgerwise.operators.history import change_points
+    from ledgerwise.plans import staging
+    from ledgerwise.streaming.events import app_sessions
+    from pyspark.sql import functions as F
+
+    images = staging.clean_customer_images(spark.read.parquet(f"{odd}/raw_customers.parquet"))
+    images = images.groupBy("customer_id", "_ingested_at").agg(F.max("status").alias("status"))
+    tracked = [F.col("status")]
+    a = change_points(images, "customer_id", ["_ingested_at"], tracked, hot_key_rows=0)
+    b = change_points(images, "customer_id", ["_ingested_at"], tracked, hot_key_rows=10**12)
+    assert sorted(a.collect()) == sorted(b.collect())
+    events = staging.stg_app_events(spark.read.parquet(f"{odd}/raw_app_events.parquet"))
+    assert sorted(app_sessions(events, hot_key_rows=0).collect()) == sorted(
+        app_sessions(events, hot_key_rows=10**12).collect()
+    )
