@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.parsing import month_start, utc_date
 from ledgerwise.operators.latest import earliest_per_key, latest_per_key
-from ledgerwise.operators.scan import HOT_KEY_ROWS, running_sum
+from ledgerwise.operators.scan import HOT_KEY_ROWS, neighbours, running_sum
 from ledgerwise.plans import mart, staging
 from ledgerwise.warehouse import Warehouse
 
@@ -45,17 +45,24 @@ def _owner_of_account(wh: Warehouse) -> DataFrame:
 
 
 def monthly_spend_by_customer(wh: Warehouse) -> DataFrame:
-    """Monthly UAH spending and income per customer."""
-    fact = mart.fact_with_context(wh)
-    versions = mart.customer_versions(wh.raw("raw_customers")).select("customer_key", "customer_id")
-    rows = fact.join(versions, "customer_key").withColumn(
-        "month_start", month_start(F.col("transaction_date_key"))
+    """Monthly UAH spending and income per customer.
+
+    Totals are first taken per (customer version, month) -- combined map-side on the
+    fact -- so only those partial totals meet the customer dimension.
+    """
+    fact = mart.fact_with_context(wh).withColumn("month_start", month_start(F.col("transaction_date_key")))
+    per_version = fact.groupBy("customer_key", "month_start").agg(
+        F.sum(_debit()).alias("_debit"),
+        F.sum(_credit()).alias("_credit"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("transaction_amount_uah").isNull()).alias("_unconverted"),
     )
-    return rows.groupBy("customer_id", "month_start").agg(
-        _money_sum(_debit()).alias("debit_uah"),
-        _money_sum(_credit()).alias("credit_uah"),
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.count_if(F.col("transaction_amount_uah").isNull()).alias("unconverted_count"),
+    versions = mart.customer_versions(wh.raw("raw_customers")).select("customer_key", "customer_id")
+    return per_version.join(versions, "customer_key").groupBy("customer_id", "month_start").agg(
+        _money_sum(F.col("_debit")).alias("debit_uah"),
+        _money_sum(F.col("_credit")).alias("credit_uah"),
+        F.sum("_n").cast("bigint").alias("transaction_count"),
+        F.sum("_unconverted").cast("bigint").alias("unconverted_count"),
     )
 
 
@@ -111,7 +118,8 @@ def customer_category_mix(wh: Warehouse) -> DataFrame:
         staging.stg_transactions(wh.raw("raw_transactions")),
         staging.stg_mcc_directory(wh.raw("raw_mcc_codes")),
     ).select("merchant_key", "category")
-    rows = fact.join(versions, "customer_key").join(merchants, "merchant_key", "left")
+    per_merchant = fact.groupBy("customer_key", "merchant_key").agg(F.sum("_debit").alias("_debit"))
+    rows = per_merchant.join(versions, "customer_key").join(merchants, "merchant_key", "left")
     per_cat = rows.groupBy(
         "customer_id", F.coalesce(F.col("category"), F.lit("Uncategorised")).alias("category")
     ).agg(F.sum("_debit").cast(MONEY).alias("debit_uah"))
@@ -165,15 +173,21 @@ def customer_360(wh: Warehouse) -> DataFrame:
     )
     accounts = staging.stg_accounts(wh.raw("raw_accounts"))
     account_counts = accounts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("account_count"))
-    fact = mart.fact_with_context(wh)
     owners = accounts.select("account_id", F.col("customer_id"))
+    # Totals per account first: the join to owners then moves one row per account,
+    # however many transactions a busy account has.
+    per_account = mart.fact_with_context(wh).groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(_debit()).alias("_debit"),
+        F.max("transaction_date_key").alias("_last"),
+    )
     spend = (
-        fact.join(owners, "account_id")
+        per_account.join(owners, "account_id")
         .groupBy("customer_id")
         .agg(
-            F.count(F.lit(1)).alias("transaction_count"),
-            _money_sum(_debit()).alias("debit_uah"),
-            F.max("transaction_date_key").alias("last_transaction_date"),
+            F.sum("_n").alias("transaction_count"),
+            _money_sum(F.col("_debit")).alias("debit_uah"),
+            F.max("_last").alias("last_transaction_date"),
         )
     )
     events = (
@@ -204,10 +218,11 @@ def customer_360(wh: Warehouse) -> DataFrame:
 def status_transition_counts(raw_customers: DataFrame) -> DataFrame:
     """Status transitions per month from the type 2 history."""
     versions = mart.dim_customer(raw_customers)
-    w = Window.partitionBy("customer_id").orderBy("valid_from")
-    steps = versions.withColumns(
-        {"from_status": F.lag("status").over(w), "_has_prev": F.lag("valid_from").over(w).isNotNull()}
-    ).where(F.col("_has_prev") & ~F.col("from_status").eqNullSafe(F.col("status")))
+    steps = (
+        neighbours(versions, "customer_id", ["valid_from"], ["status", "valid_from"])
+        .withColumnRenamed("_prev_status", "from_status")
+        .where(F.col("_prev_valid_from").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("status")))
+    )
     return steps.groupBy(
         month_start(utc_date(F.col("valid_from"))).alias("month_start"),
         "from_status",
@@ -241,23 +256,33 @@ def account_balances_uah(wh: Warehouse) -> DataFrame:
     )
 
 
-def customer_activity(wh: Warehouse) -> DataFrame:
-    """(customer_id, activity instant) from app events and owned accounts' transactions."""
+def customer_activity(wh: Warehouse, before: str) -> DataFrame:
+    """(customer_id, activity instant) before an instant, from app events and the latest
+    transaction of each owned account."""
     events = staging.stg_app_events(wh.raw("raw_app_events")).select(
         "customer_id", F.col("event_timestamp").alias("at")
     )
-    tx = staging.stg_transactions(wh.raw("raw_transactions")).join(
-        _owner_of_account(wh), "account_id"
-    ).select(F.col("owner_id").alias("customer_id"), F.col("transaction_timestamp").alias("at"))
-    return events.unionByName(tx).where(F.col("customer_id").isNotNull() & F.col("at").isNotNull())
+    # The latest instant per account is enough for a latest instant per customer, and is
+    # what crosses the shuffle to the owners' join.
+    per_account = (
+        staging.stg_transactions(wh.raw("raw_transactions"))
+        .where(F.col("transaction_timestamp") < F.to_timestamp(F.lit(before)))
+        .groupBy("account_id")
+        .agg(F.max("transaction_timestamp").alias("at"))
+    )
+    tx = per_account.join(_owner_of_account(wh), "account_id").select(
+        F.col("owner_id").alias("customer_id"), "at"
+    )
+    return events.where(F.col("at") < F.to_timestamp(F.lit(before))).unionByName(tx).where(
+        F.col("customer_id").isNotNull() & F.col("at").isNotNull()
+    )
 
 
 def inactive_customers(wh: Warehouse, as_of: str = "2026-01-01T00:00:00Z", days: int = 90) -> DataFrame:
     """Active customers with no transaction or app event in the ``days`` before ``as_of``."""
     as_of_ts = F.to_timestamp(F.lit(as_of))
     last = (
-        customer_activity(wh)
-        .where(F.col("at") < as_of_ts)
+        customer_activity(wh, as_of)
         .groupBy("customer_id")
         .agg(F.max("at").alias("last_activity_at"))
     )
@@ -275,11 +300,13 @@ def activation_lag(wh: Warehouse) -> DataFrame:
     customers = staging.stg_customers(wh.raw("raw_customers")).where(
         F.col("registration_date").isNotNull()
     )
+    per_account = mart.fact_with_context(wh).groupBy("account_id").agg(
+        F.min("transaction_date_key").alias("_first")
+    )
     first = (
-        mart.fact_with_context(wh)
-        .join(_owner_of_account(wh), "account_id")
+        per_account.join(_owner_of_account(wh), "account_id")
         .groupBy(F.col("owner_id").alias("customer_id"))
-        .agg(F.min("transaction_date_key").alias("first_transaction_date"))
+        .agg(F.min("_first").alias("first_transaction_date"))
     )
     return customers.join(first, "customer_id", "left").select(
         "customer_id",
@@ -295,11 +322,14 @@ def registration_cohort_retention(wh: Warehouse) -> DataFrame:
         F.col("registration_date").isNotNull()
     ).select("customer_id", month_start(F.col("registration_date")).alias("cohort_month"))
     sizes = customers.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    active = (
+    account_months = (
         mart.fact_with_context(wh)
-        .join(_owner_of_account(wh), "account_id")
-        .select(F.col("owner_id").alias("customer_id"),
-                month_start(F.col("transaction_date_key")).alias("activity_month"))
+        .select("account_id", month_start(F.col("transaction_date_key")).alias("activity_month"))
+        .distinct()
+    )
+    active = (
+        account_months.join(_owner_of_account(wh), "account_id")
+        .select(F.col("owner_id").alias("customer_id"), "activity_month")
         .distinct()
     )
     months = (

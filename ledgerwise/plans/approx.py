@@ -29,11 +29,14 @@ def approx_daily_active_customers(wh: Warehouse, lg_k: int = DISTINCT_LG_K) -> D
         "customer_id", utc_date(F.col("event_timestamp")).alias("activity_date")
     )
     owners = staging.stg_accounts(wh.raw("raw_accounts")).select("account_id", "customer_id")
-    tx = (
+    # Distinct (account, day) pairs first: a busy account sends one row per day to the
+    # owners' join, not one per transaction.
+    account_days = (
         staging.stg_transactions(wh.raw("raw_transactions"))
-        .join(owners, "account_id")
-        .select("customer_id", utc_date(F.col("transaction_timestamp")).alias("activity_date"))
+        .select("account_id", utc_date(F.col("transaction_timestamp")).alias("activity_date"))
+        .distinct()
     )
+    tx = account_days.join(owners, "account_id").select("customer_id", "activity_date")
     active = events.unionByName(tx).where(
         F.col("customer_id").isNotNull() & F.col("activity_date").isNotNull()
     )
