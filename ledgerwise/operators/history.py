@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.operators.scan import HOT_KEY_ROWS, neighbours
+from ledgerwise.operators.scan import HOT_KEY_ROWS, has_hot_key, neighbours
 
 
 def change_points(
@@ -34,12 +34,13 @@ def change_points(
     ``hot_key_rows`` images is spread over range partitions (see ``neighbours``).
     """
     start = order[0]
+    spread = has_hot_key(images, key, hot_key_rows)
     stated = images.withColumn("_state", F.struct(*tracked))
-    compared = neighbours(stated, key, order, ["_state"], hot_key_rows)
+    compared = neighbours(stated, key, order, ["_state"], spread=spread)
     kept = compared.where(
         F.col("_prev__state").isNull() | ~F.col("_state").eqNullSafe(F.col("_prev__state"))
     ).drop("_state", "_prev__state", "_next__state")
-    closed = neighbours(kept.withColumn("_start", F.col(start)), key, order, ["_start"], hot_key_rows)
+    closed = neighbours(kept.withColumn("_start", F.col(start)), key, order, ["_start"], spread=spread)
     return (
         closed.withColumn(valid_from, F.col(start))
         .withColumn("valid_to", F.col("_next__start"))

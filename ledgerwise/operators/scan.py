@@ -27,17 +27,21 @@ def running_sum(
     partitions: int | None = None,
     checkpoint_root: str | None = None,
     hot_key_rows: int | None = None,
+    spread: bool | None = None,
 ) -> DataFrame:
     """Adds ``out``: the sum of ``value`` over this row and all earlier rows of its key
     in ``order`` (which must be a total order within a key). NULL values add nothing;
     the total is 0 until the first non-NULL value.
 
     With ``hot_key_rows`` set, a plain window per key is used while no key has more rows
-    than that; otherwise (and by default) the range-partitioned scan."""
+    than that; otherwise (and by default) the range-partitioned scan. ``spread`` forces
+    the choice when the caller has already checked the keys."""
     spark = df.sparkSession
     value_type = dict(df.dtypes)[value]
     zero = F.lit(0).cast(value_type)
-    if hot_key_rows is not None and largest_group(df, key) <= hot_key_rows:
+    if spread is None:
+        spread = hot_key_rows is None or largest_group(df, key) > hot_key_rows
+    if not spread:
         w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order]).rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
@@ -86,11 +90,17 @@ HOT_KEY_ROWS = 2_000_000
 
 
 def largest_group(df: DataFrame, key: str) -> int:
-    """Row count of the largest key (a map-side-combined count; one small job)."""
-    top = df.groupBy(key).count().agg(F.max("count")).first()[0]
+    """Row count of the largest key (a map-side-combined count over the key column
+    alone; one small job)."""
+    top = df.select(key).groupBy(key).count().agg(F.max("count")).first()[0]
     return int(top or 0)
 
 
+def has_hot_key(df: DataFrame, key: str, hot_key_rows: int | None = HOT_KEY_ROWS) -> bool:
+    """True when some key has more than ``hot_key_rows`` rows (always, for None)."""
+    return hot_key_rows is None or largest_group(df, key) > hot_key_rows
+
+
 def neighbours(
     df: DataFrame,
     key: str,
@@ -98,6 +108,7 @@ def neighbours(
     cols: Sequence[str],
     hot_key_rows: int | None = HOT_KEY_ROWS,
     partitions: int | None = None,
+    spread: bool | None = None,
 ) -> DataFrame:
     """Adds ``_prev_<c>`` and ``_next_<c>``: the values of ``c`` in the previous and the
     next row of the same key, in ascending ``order`` (NULL first; a total order within a
@@ -107,10 +118,13 @@ def neighbours(
     Otherwise rows are range-partitioned on (key, order) so a hot key spreads over many
     balanced partitions; neighbours inside a partition come from a window over
     (partition, key), and the rows at partition edges take theirs from a small table of
-    each (partition, key)'s first and last row.
+    each (partition, key)'s first and last row. ``spread`` forces the choice when the
+    caller has already checked the keys.
     """
     sort = [F.col(c).asc_nulls_first() for c in order]
-    if hot_key_rows is not None and largest_group(df, key) <= hot_key_rows:
+    if spread is None:
+        spread = has_hot_key(df, key, hot_key_rows)
+    if not spread:
         w = Window.partitionBy(key).orderBy(*sort)
         return df.withColumns(
             {**{f"_prev_{c}": F.lag(c).over(w) for c in cols}, **{f"_next_{c}": F.lead(c).over(w) for c in cols}}

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerwise.functions import json as J
 from ledgerwise.operators.latest import earliest_per_key
-from ledgerwise.operators.scan import HOT_KEY_ROWS, neighbours, running_sum
+from ledgerwise.operators.scan import HOT_KEY_ROWS, has_hot_key, neighbours, running_sum
 from ledgerwise.plans.staging import parse_events
 from ledgerwise.schemas import RAW_SCHEMAS
 from ledgerwise.session import configure
@@ -258,7 +258,8 @@ def app_sessions(
     ).select("event_id", "customer_id", "event_timestamp", "_ingested_at")
     first = earliest_per_key(events, ["event_id"], ["_ingested_at"])
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
-    prev = neighbours(first, "customer_id", ["event_timestamp", "event_id"], ["event_timestamp"], hot_key_rows)
+    spread = has_hot_key(first, "customer_id", hot_key_rows)
+    prev = neighbours(first, "customer_id", ["event_timestamp", "event_id"], ["event_timestamp"], spread=spread)
     flagged = prev.withColumn(
         "_new",
         F.when(
@@ -268,7 +269,8 @@ def app_sessions(
         ).otherwise(0),
     )
     numbered = running_sum(
-        flagged, "customer_id", ["event_timestamp", "event_id"], "_new", "_session", hot_key_rows=hot_key_rows
+        flagged, "customer_id", ["event_timestamp", "event_id"], "_new", "_session",
+        spread=spread,
     )
     return numbered.groupBy("customer_id", "_session").agg(
         F.min("event_timestamp").alias("session_start"),
