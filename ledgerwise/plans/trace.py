@@ -30,8 +30,12 @@ def id_frame(spark: SparkSession, ids: Ids, column: str) -> DataFrame:
     return F.broadcast(spark.createDataFrame([(str(i),) for i in set(ids)], schema))
 
 
-def only_ids(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    return df.join(ids, column, "left_semi")
+def only_ids(df: DataFrame, ids: Ids, column: str) -> DataFrame:
+    """Rows whose ``column`` is one of ``ids``: a filter pushed into the Parquet scan for
+    a list, a left semi join for a DataFrame of ids."""
+    if isinstance(ids, DataFrame):
+        return df.join(id_frame(df.sparkSession, ids, column), column, "left_semi")
+    return df.where(F.col(column).isin(sorted({str(i) for i in ids})))
 
 
 # Customers ---------------------------------------------------------------------------
@@ -40,7 +44,7 @@ def only_ids(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
 def trace_customer_raw(wh: Warehouse, ids: Ids) -> DataFrame:
     """Every landed image of the customers, in load order."""
     raw = wh.raw("raw_customers")
-    chosen = only_ids(raw, id_frame(wh.spark, ids, "id"), "id")
+    chosen = only_ids(raw, ids, "id")
     return chosen.select(F.col("id").alias("customer_id"), "status", "_ingested_at").orderBy(
         "_ingested_at"
     )
@@ -48,7 +52,7 @@ def trace_customer_raw(wh: Warehouse, ids: Ids) -> DataFrame:
 
 def trace_customer_stage(wh: Warehouse, ids: Ids) -> DataFrame:
     """The current cleaned row of each customer."""
-    raw = only_ids(wh.raw("raw_customers"), id_frame(wh.spark, ids, "id"), "id")
+    raw = only_ids(wh.raw("raw_customers"), ids, "id")
     return staging.stg_customers(raw).select(
         "customer_id", "first_name", "status", "registration_date", "_ingested_at"
     )
@@ -56,7 +60,7 @@ def trace_customer_stage(wh: Warehouse, ids: Ids) -> DataFrame:
 
 def trace_customer_mart(wh: Warehouse, ids: Ids) -> DataFrame:
     """All history versions of the customers, in order of validity."""
-    raw = only_ids(wh.raw("raw_customers"), id_frame(wh.spark, ids, "id"), "id")
+    raw = only_ids(wh.raw("raw_customers"), ids, "id")
     return (
         mart.dim_customer(raw)
         .select("customer_key", "customer_id", "status", "valid_from", "valid_to", "is_current")
@@ -70,15 +74,13 @@ def trace_customer_mart(wh: Warehouse, ids: Ids) -> DataFrame:
 def trace_transaction_raw(wh: Warehouse, ids: Ids) -> DataFrame:
     """Each transaction exactly as landed, every copy."""
     raw = wh.raw("raw_transactions")
-    chosen = only_ids(raw, id_frame(wh.spark, ids, "transaction_id"), "transaction_id")
+    chosen = only_ids(raw, ids, "transaction_id")
     return chosen.select("transaction_id", "amount", "currency", "description", "transaction_date")
 
 
 def trace_transaction_stage(wh: Warehouse, ids: Ids) -> DataFrame:
     """The typed, unconverted staged rows of each transaction (one per raw copy)."""
-    raw = only_ids(
-        wh.raw("raw_transactions"), id_frame(wh.spark, ids, "transaction_id"), "transaction_id"
-    )
+    raw = only_ids(wh.raw("raw_transactions"), ids, "transaction_id")
     return staging.stg_transactions(raw).select(
         "transaction_id", "amount", "currency_code", "description", "transaction_timestamp"
     )
@@ -91,9 +93,7 @@ def trace_transaction_mart(wh: Warehouse, ids: Ids, current_only: bool = False)
     ``current_only`` keeps only rows whose matched version is still current, as the
     original lookup did (which hides transactions of customers who changed later).
     """
-    raw = only_ids(
-        wh.raw("raw_transactions"), id_frame(wh.spark, ids, "transaction_id"), "transaction_id"
-    )
+    raw = only_ids(wh.raw("raw_transactions"), ids, "transaction_id")
     versions = mart.customer_versions(wh.raw("raw_customers"))
     fact = mart.enrich_transactions(
         staging.latest_transactions(raw),
