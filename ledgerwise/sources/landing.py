@@ -134,7 +134,8 @@ def read_source_batch(spark: SparkSession, table: str, source_dir: str) -> DataF
 
 def declare_raw_table(spark: SparkSession, table: str, table_dir: str, namespace: str = "raw") -> None:
     """Create the raw namespace and the typed (possibly empty) table if absent."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    parent = table_dir.rstrip("/").rsplit("/", 1)[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{parent}/{namespace}.db'")
     if not spark.catalog.tableExists(f"{namespace}.{table}"):
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMAS[table].fields)
         spark.sql(

@@ -36,9 +36,12 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def create_layer(self, layer: str) -> None:
-        if self.catalog:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+    def create_layer(self, layer: str, force: bool = False) -> None:
+        """Create the layer's catalog namespace if absent, located under the root."""
+        if self.catalog or force:
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}.db'"
+            )
 
     def replace(
         self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()
