@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.parsing import utc_date
 from ledgerwise.plans import mart, staging
+from ledgerwise.session import checkpoint_root
 from ledgerwise.warehouse import Warehouse
 
 # Size of the distinct-count sketch (2^16 buckets): about 0.4% standard error once
@@ -62,10 +63,13 @@ def approx_top_merchants(wh: Warehouse, share: float = HEAVY_HITTER_SHARE) -> Da
     """Merchants with a large share of all merchant transactions.
 
     Counts come from one map-side-combined aggregate over the fact (each task sends at
-    most one partial count per merchant); the total is one number.
+    most one partial count per merchant); the total is one number read back from them.
     """
     fact = mart.fact_with_context(wh).where(F.col("merchant_key").isNotNull())
-    counts = fact.groupBy("merchant_key").agg(F.count(F.lit(1)).alias("_n"))
+    # The per-merchant counts are materialised once: the total and the filter both read
+    # that small table instead of recomputing the fact.
+    checkpoint_root(wh.spark)
+    counts = fact.groupBy("merchant_key").agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
     total = counts.agg(F.sum("_n")).first()[0] or 0
     heavy = counts.where(F.col("_n") >= F.lit(share * total))
     merchants = mart.dim_merchant(
