@@ -209,6 +209,7 @@ def run_previous_value(spark, raw_dir: str) -> DataFrame:
 
 
 def run_clean_name_case(spark, raw_dir: str) -> DataFrame:
+    """Customer names as landed beside their title-cased form."""
     raw = Warehouse(spark, raw_dir).raw("raw_customers")
     return raw.select(
         "id", "first_name", title_case(F.col("first_name")).alias("first_name_clean"),
@@ -217,11 +218,13 @@ def run_clean_name_case(spark, raw_dir: str) -> DataFrame:
 
 
 def run_trim_text(spark, raw_dir: str) -> DataFrame:
+    """Transaction descriptions beside their Unicode-trimmed form."""
     raw = Warehouse(spark, raw_dir).raw("raw_transactions")
     return raw.select("transaction_id", "description", trim_unicode(F.col("description")).alias("trimmed"))
 
 
 def run_upper_codes(spark, raw_dir: str) -> DataFrame:
+    """Account type and currency codes beside their upper-cased form."""
     raw = Warehouse(spark, raw_dir).raw("raw_accounts")
     return raw.select(
         "id", "account_type", F.upper("account_type").alias("account_type_code"),
@@ -230,6 +233,7 @@ def run_upper_codes(spark, raw_dir: str) -> DataFrame:
 
 
 def run_lower_text(spark, raw_dir: str) -> DataFrame:
+    """Staged descriptions beside the lower-cased text the rules match."""
     return _stg_tx(spark, raw_dir).select(
         "transaction_id", "description", F.lower("description").alias("lowered")
     )
@@ -243,6 +247,7 @@ def run_concat_text(spark, raw_dir: str) -> DataFrame:
 
 
 def run_digits_only(spark, raw_dir: str) -> DataFrame:
+    """Phone numbers as landed beside their digits."""
     raw = Warehouse(spark, raw_dir).raw("raw_customers")
     return raw.select("id", "phone_number", digits_only(F.col("phone_number")).alias("phone_digits"))
 
@@ -257,17 +262,20 @@ def run_regex_test(spark, raw_dir: str) -> DataFrame:
 
 
 def run_regex_capture(spark, raw_dir: str) -> DataFrame:
+    """Merchant names captured from staged descriptions."""
     return _stg_tx(spark, raw_dir).select(
         "transaction_id", "description", merchant_name(F.col("description")).alias("merchant_name")
     )
 
 
 def run_fill_nulls(spark, raw_dir: str) -> DataFrame:
+    """Merchant codes with a missing code read as UNKNOWN."""
     raw = Warehouse(spark, raw_dir).raw("raw_transactions")
     return raw.select("transaction_id", "mcc", F.coalesce(F.col("mcc"), F.lit("UNKNOWN")).alias("mcc_filled"))
 
 
 def run_cast_decimal(spark, raw_dir: str) -> DataFrame:
+    """Account limits and balances as landed beside their exact decimal (NULL when not a number)."""
     raw = Warehouse(spark, raw_dir).raw("raw_accounts")
     return raw.select(
         "id", "credit_limit", parse_decimal(F.col("credit_limit")).alias("credit_limit_value"),
@@ -276,6 +284,7 @@ def run_cast_decimal(spark, raw_dir: str) -> DataFrame:
 
 
 def run_cast_timestamp(spark, raw_dir: str) -> DataFrame:
+    """Transaction times as landed beside their UTC instant (NULL when unreadable)."""
     raw = Warehouse(spark, raw_dir).raw("raw_transactions")
     return raw.select(
         "transaction_id", "transaction_date",
@@ -284,6 +293,7 @@ def run_cast_timestamp(spark, raw_dir: str) -> DataFrame:
 
 
 def run_cast_date(spark, raw_dir: str) -> DataFrame:
+    """Registration dates as landed beside their date (NULL when unreadable)."""
     raw = Warehouse(spark, raw_dir).raw("raw_customers")
     return raw.select("id", "registration_date", parse_ymd(F.col("registration_date")).alias("registered_on"))
 
@@ -297,10 +307,12 @@ def run_cast_string(spark, raw_dir: str) -> DataFrame:
 
 
 def run_convert_currency(spark, raw_dir: str) -> DataFrame:
+    """Latest transactions converted exactly to UAH at their day's rate."""
     return run_join_daily_rate(spark, raw_dir)
 
 
 def run_parse_date(spark, raw_dir: str) -> DataFrame:
+    """Rate payload dates (dd.MM.yyyy) beside their parsed date."""
     elements = staging.rate_elements(Warehouse(spark, raw_dir).raw("raw_rates"))
     text = J.scalar_text(J.field(F.col("_rate"), "$.exchangedate"))
     return elements.select(
@@ -315,6 +327,7 @@ def _tx_dates(spark, raw_dir) -> DataFrame:
 
 
 def run_date_names(spark, raw_dir: str) -> DataFrame:
+    """Month and weekday names of every transaction date."""
     d = F.col("transaction_date")
     return _tx_dates(spark, raw_dir).select(
         "transaction_id", d, F.date_format(d, "MMMM").alias("month_name"),
@@ -323,6 +336,7 @@ def run_date_names(spark, raw_dir: str) -> DataFrame:
 
 
 def run_date_parts(spark, raw_dir: str) -> DataFrame:
+    """Year, quarter, month and day of every transaction date."""
     d = F.col("transaction_date")
     return _tx_dates(spark, raw_dir).select(
         "transaction_id", d, F.year(d).cast("bigint").alias("year"), F.quarter(d).cast("bigint").alias("quarter"),
@@ -347,11 +361,13 @@ def run_json_parse(spark, raw_dir: str) -> DataFrame:
 
 
 def run_json_scalar(spark, raw_dir: str) -> DataFrame:
+    """Envelope and common detail fields read from each event payload."""
     events = staging.stg_app_events(Warehouse(spark, raw_dir).raw("raw_app_events"))
     return events.select("event_id", "customer_id", "event_type", "device", "ip_address", "feature_name")
 
 
 def run_json_subtree(spark, raw_dir: str) -> DataFrame:
+    """The details object of each event kept whole as JSON text."""
     events = staging.stg_app_events(Warehouse(spark, raw_dir).raw("raw_app_events"))
     return events.select("event_id", "details_payload")
 
