@@ -6,11 +6,11 @@ joins those dimensions back: the only joins the fact needs are to the current ac
 (its owner), to the owner's history version valid at the transaction time, and to the
 day's exchange rate.
 
-Each model exists in two modes. The default corrects the known defects of the original
-warehouse scripts; the ``*_compat`` builders reproduce them exactly as written
-(history on raw uncleaned values, type keys on the type alone, merchants joined on the
-code alone, versions compared with the transaction time without opening the first
-version to the past), for reconciliation against reports built the old way.
+Each model exists in two modes. The default is the corrected model; the ``*_compat``
+builders keep the legacy warehouse's semantics (history on raw uncleaned values, type
+keys on the type alone, merchants joined on the code alone, versions compared with the
+transaction time without opening the first version to the past), for reconciliation
+against reports built on the legacy tables.
 """
 
 from __future__ import annotations
@@ -112,7 +112,7 @@ RAW_CUSTOMER_ORDER = [
 
 
 def dim_customer_compat(raw_customers: DataFrame) -> DataFrame:
-    """History as the original scripts compute it: every raw row takes part (rows at
+    """History with the legacy change test: every raw row takes part (rows at
     one instant in tie order, the winner last), and the change test compares raw first
     name, last name and status concatenated without a separator, NULL read as ''."""
     change = F.concat(*[F.coalesce(F.col(c), F.lit("")) for c in ("first_name", "last_name", "status")])
@@ -323,7 +323,7 @@ def fact_transactions(wh: Warehouse) -> DataFrame:
 
 
 def fact_transactions_compat(wh: Warehouse) -> DataFrame:
-    """The fact joined as the original scripts join it: every staged row, history
+    """The fact joined with the legacy joins: every staged row, history
     matched on load time, types joined on the type alone, merchants on the code alone
     and every rate row of the day, one output row per combination."""
     stg_tx = classify(staging.stg_transactions(wh.raw("raw_transactions")))

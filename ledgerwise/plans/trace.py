@@ -91,7 +91,7 @@ def trace_transaction_mart(wh: Warehouse, ids: Ids, current_only: bool = False)
     transaction time, and the month name from the calendar.
 
     ``current_only`` keeps only rows whose matched version is still current, as the
-    original lookup did (which hides transactions of customers who changed later).
+    legacy lookup did (which hides transactions of customers who changed later).
     """
     raw = only_ids(wh.raw("raw_transactions"), ids, "transaction_id")
     versions = mart.customer_versions(wh.raw("raw_customers"))
