@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.parsing import month_start, utc_date
+from ledgerwise.functions.rules import merchant_name
+from ledgerwise.operators.joins import broadcast_if_small
 from ledgerwise.operators.latest import earliest_per_key, latest_per_key
 from ledgerwise.operators.scan import HOT_KEY_ROWS, neighbours, running_sum
 from ledgerwise.plans import mart, staging
@@ -90,19 +92,22 @@ def merchant_monthly_top10(wh: Warehouse, top: int = 10) -> DataFrame:
     """
     fact = mart.fact_with_context(wh).where(F.col("merchant_key").isNotNull())
     debits = fact.withColumn("_debit", _debit()).where(F.col("_debit").isNotNull())
+    # A merchant key is fixed by (code, name), so both come along with the aggregate and
+    # the merchant dimension need not be rebuilt from every transaction.
     per_merchant = debits.groupBy(
         month_start(F.col("transaction_date_key")).alias("month_start"), "merchant_key"
     ).agg(
         F.sum("_debit").cast(MONEY).alias("debit_uah"),
         F.count(F.lit(1)).alias("transaction_count"),
+        F.max("mcc").alias("mcc"),
+        F.max(merchant_name(F.col("description"))).alias("merchant_name"),
     )
     w = Window.partitionBy("month_start").orderBy(F.desc("debit_uah"))
     ranked = per_merchant.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= top)
-    merchants = mart.dim_merchant(
-        staging.stg_transactions(wh.raw("raw_transactions")),
-        staging.stg_mcc_directory(wh.raw("raw_mcc_codes")),
+    categories = broadcast_if_small(
+        mart.latest_mcc_descriptions(staging.stg_mcc_directory(wh.raw("raw_mcc_codes")))
     )
-    return ranked.join(merchants, "merchant_key").select(
+    return ranked.join(categories, "mcc", "left").select(
         "month_start", "merchant_key", "mcc", "merchant_name", "category", "debit_uah",
         "transaction_count", "rank",
     )
@@ -114,12 +119,14 @@ def customer_category_mix(wh: Warehouse) -> DataFrame:
         F.col("_debit").isNotNull()
     )
     versions = mart.customer_versions(wh.raw("raw_customers")).select("customer_key", "customer_id")
-    merchants = mart.dim_merchant(
-        staging.stg_transactions(wh.raw("raw_transactions")),
-        staging.stg_mcc_directory(wh.raw("raw_mcc_codes")),
-    ).select("merchant_key", "category")
-    per_merchant = fact.groupBy("customer_key", "merchant_key").agg(F.sum("_debit").alias("_debit"))
-    rows = per_merchant.join(versions, "customer_key").join(merchants, "merchant_key", "left")
+    # A merchant's category depends on its code alone: spending is summed per (version,
+    # merchant code) and the code directory is joined to that.
+    categories = broadcast_if_small(
+        mart.latest_mcc_descriptions(staging.stg_mcc_directory(wh.raw("raw_mcc_codes")))
+    )
+    merchant_mcc = F.when(F.col("merchant_key").isNotNull(), F.col("mcc"))
+    per_code = fact.groupBy("customer_key", merchant_mcc.alias("mcc")).agg(F.sum("_debit").alias("_debit"))
+    rows = per_code.join(versions, "customer_key").join(categories, "mcc", "left")
     per_cat = rows.groupBy(
         "customer_id", F.coalesce(F.col("category"), F.lit("Uncategorised")).alias("category")
     ).agg(F.sum("_debit").cast(MONEY).alias("debit_uah"))
