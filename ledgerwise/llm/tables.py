@@ -13,12 +13,17 @@ ARROW_SETTINGS = {
 }
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of a data folder, with the session set up for text jobs."""
+def prepare(spark: SparkSession) -> None:
+    """Set the session up for text jobs."""
     configure(spark)
     for key, value in ARROW_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+
+
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` of a data folder, with the session prepared."""
+    prepare(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
