@@ -39,3 +39,40 @@ def min_label_components(edges: DataFrame, member: str = "member", node: str = "
         if changed == 0:
             break
     return labels.select(F.col("member"), F.col("label").alias("component"))
+
+
+def star_components(edges: DataFrame, one: str = "one", other: str = "other") -> DataFrame:
+    """(node, component) for every node of an undirected graph, where component is the least
+    node reachable.
+
+    Each round links every node to the least of its neighbours and itself, first for its
+    greater neighbours (large stars), then for its smaller ones (small stars), until every
+    component is one star. Chains shorten by a factor a round, so the rounds grow with the
+    logarithm of the longest chain. A node's least neighbour is a map-side combined
+    aggregate joined back to its edges, so no node's neighbours are gathered in one place.
+    Edges with a null end are ignored; a node linked only to itself is its own component.
+    """
+    checkpoint_root(edges.sparkSession)
+    ends = edges.select(F.col(one).alias("u"), F.col(other).alias("v")).where("u is not null and v is not null")
+    alone = ends.where("u = v").select("u", "v")
+    links = ends.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    links = links.checkpoint(eager=True)
+    while True:
+        both = links.union(links.select("v", "u"))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        # Every edge now points from the greater to the smaller node.
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (
+            large.join(least, "u")
+            .select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
+            .checkpoint(eager=True)
+        )
+        same = F.coalesce(F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")), F.lit(0)), F.count("*")
+        if small.agg(*same).first() == links.agg(*same).first():
+            break
+        links = small
+    stars = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return stars.union(links.select("v", "v")).union(alone).groupBy("node").agg(
+        F.min("component").alias("component")
+    )
