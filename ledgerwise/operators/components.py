@@ -1,11 +1,8 @@
-"""Connected components of a bipartite graph of members and shared identifiers.
+"""Connected components, of plain graphs and of members that share identifiers.
 
-Members sharing an identifier are linked through the identifier node; pairs of
-members are never formed, so an identifier shared by a million members costs a
-million edges, not half a trillion. Labels start as the member's own id and the
-minimum label is propagated member -> identifier -> member until nothing changes;
-both steps are aggregates with map-side combining, so a very common identifier does
-not gather its members in one task. Each round is checkpointed to cut the lineage.
+Members sharing an identifier are linked through the identifier; pairs of members are never
+formed, so an identifier shared by a million members costs a million edges, not half
+a trillion. Every round is checkpointed to cut the lineage.
 """
 
 from __future__ import annotations
@@ -15,30 +12,19 @@ from pyspark.sql import functions as F
 
 from ledgerwise.session import checkpoint_root
 
-MAX_ROUNDS = 100
-
-
-def min_label_components(edges: DataFrame, member: str = "member", node: str = "node",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def min_label_components(edges: DataFrame, member: str = "member", node: str = "node") -> DataFrame:
     """(member, component) where component is the least member id reachable."""
-    checkpoint_root(edges.sparkSession)
-    links = edges.select(F.col(member).alias("member"), F.col(node).alias("node")).distinct()
-    links = links.checkpoint(eager=True)
-    labels = links.select("member").distinct().withColumn("label", F.col("member"))
-    for _ in range(max_rounds):
-        node_label = links.join(labels, "member").groupBy("node").agg(F.min("label").alias("nlabel"))
-        best = links.join(node_label, "node").groupBy("member").agg(F.min("nlabel").alias("new"))
-        updated = (
-            labels.join(best, "member", "left")
-            .select("member", F.least("label", F.coalesce("new", "label")).alias("label"),
-                    (F.coalesce("new", "label") < F.col("label")).alias("_changed"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels.select(F.col("member"), F.col("label").alias("component"))
+    kinds = dict(edges.dtypes)
+    # One type for both ends; members sort before identifiers, so the least end is a member.
+    ends = edges.where(F.col(member).isNotNull() & F.col(node).isNotNull()).select(
+        F.struct(F.lit(0).alias("kind"), F.col(member).alias("member"),
+                 F.lit(None).cast(kinds[node]).alias("identifier")).alias("one"),
+        F.struct(F.lit(1).alias("kind"), F.lit(None).cast(kinds[member]).alias("member"),
+                 F.col(node).alias("identifier")).alias("other"),
+    )
+    return star_components(ends).where("node.kind = 0").select(
+        F.col("node.member").alias("member"), F.col("component.member").alias("component")
+    )
 
 
 def star_components(edges: DataFrame, one: str = "one", other: str = "other") -> DataFrame:

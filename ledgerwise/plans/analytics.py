@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwise.functions.money import exact_product
 from ledgerwise.functions.parsing import month_start, utc_date
 from ledgerwise.functions.rules import merchant_name
 from ledgerwise.operators.joins import broadcast_if_small
@@ -257,9 +258,7 @@ def account_balances_uah(wh: Warehouse) -> DataFrame:
         "balance_sum",
         F.when(is_base, F.lit(None).cast("date")).otherwise(F.col("rate_date")).alias("rate_date"),
         rate.cast(MONEY).alias("rate_to_uah"),
-        F.round(
-            F.col("balance_sum").try_cast("decimal(23,9)") * rate.try_cast("decimal(14,9)"), 9
-        ).cast(MONEY).alias("balance_uah"),
+        exact_product(F.col("balance_sum"), rate).alias("balance_uah"),
     )
 
 

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the business reports, for comparison in tests."""
 
-from ledgerwise.plans.sql_parts import CLEAN_CUSTOMER_COLUMNS, TIE_CUSTOMERS, with_ctes
+from ledgerwise.plans.sql_parts import CLEAN_CUSTOMER_COLUMNS, TIE_CUSTOMERS, product, with_ctes
 
 _DEBIT = ("CASE WHEN transaction_amount < 0 AND transaction_amount_uah IS NOT NULL "
           "THEN -transaction_amount_uah END")
@@ -74,13 +74,12 @@ FROM (SELECT *, lag(status) OVER w AS from_status, lag(valid_from) OVER w AS pre
 WHERE prev_from IS NOT NULL AND from_status IS DISTINCT FROM status
 GROUP BY 1, 2, 3""")
 
-ACCOUNT_BALANCES_UAH = with_ctes("""
+ACCOUNT_BALANCES_UAH = with_ctes(f"""
 SELECT b.currency_code, b.account_count, b.balance_sum,
        CASE WHEN b.currency_code = 'UAH' THEN NULL ELSE r.rate_date END AS rate_date,
        CASE WHEN b.currency_code = 'UAH' THEN CAST(1 AS DECIMAL(38,9)) ELSE r.rate_to_uah END AS rate_to_uah,
-       CAST(round(CAST(b.balance_sum AS DECIMAL(23,9)) *
-                  CAST(CASE WHEN b.currency_code = 'UAH' THEN 1 ELSE r.rate_to_uah END AS DECIMAL(14,9)), 9)
-            AS DECIMAL(38,9)) AS balance_uah
+       CASE WHEN b.currency_code = 'UAH' THEN b.balance_sum
+            ELSE {product('b.balance_sum', 'r.rate_to_uah')} END AS balance_uah
 FROM (SELECT currency_code, count(*) AS account_count, CAST(sum(balance) AS DECIMAL(38,9)) AS balance_sum
       FROM stg_accounts GROUP BY 1) b
 LEFT JOIN (SELECT currency_code, rate_date, rate_to_uah FROM (

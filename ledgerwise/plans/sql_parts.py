@@ -45,6 +45,14 @@ def dmy(x: str) -> str:
     )
 
 
+def product(amount: str, rate: str) -> str:
+    """amount x rate to nine places: by the rate's whole and fractional part, which both fit."""
+    return (
+        f"(CAST(CAST({amount} AS DECIMAL(27,9)) * CAST(floor({rate}) AS DECIMAL(10,0)) AS DECIMAL(38,9)) + "
+        f"CAST(CAST({amount} AS DECIMAL(27,9)) * CAST({rate} - floor({rate}) AS DECIMAL(9,9)) AS DECIMAL(38,9)))"
+    )
+
+
 def decimal(x: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({x}, '-?[0-9]+(\\.[0-9]{{0,9}})?') "
@@ -265,7 +273,7 @@ fact AS (
          t.amount AS transaction_amount, t.currency_code,
          CASE WHEN t.currency_code = 'UAH' THEN t.amount
               WHEN t.currency_code IS NOT NULL
-                THEN CAST(CAST(t.amount AS DECIMAL(23,9)) * CAST(r.rate_to_uah AS DECIMAL(14,9)) AS DECIMAL(38,9))
+                THEN {product('t.amount', 'r.rate_to_uah')}
          END AS transaction_amount_uah,
          CASE WHEN t.mcc NOT IN ('UNKNOWN', '4829') THEN t.mcc END AS merchant_mcc,
          CASE WHEN t.mcc NOT IN ('UNKNOWN', '4829') THEN {MERCHANT_NAME} END AS merchant_name,

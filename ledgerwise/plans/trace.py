@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerwise.operators.joins import bounded_broadcast
 from ledgerwise.plans import mart, staging
 from ledgerwise.warehouse import Warehouse
 
@@ -88,7 +87,7 @@ def trace_transaction_stage(wh: Warehouse, ids: Ids) -> DataFrame:
 
 def trace_transaction_mart(wh: Warehouse, ids: Ids, current_only: bool = False) -> DataFrame:
     """Original and UAH amounts, the customer's first name in the version valid at the
-    transaction time, and the month name from the calendar.
+    transaction time, and the month name.
 
     ``current_only`` keeps only rows whose matched version is still current, as the
     legacy lookup did (which hides transactions of customers who changed later).
@@ -104,17 +103,11 @@ def trace_transaction_mart(wh: Warehouse, ids: Ids, current_only: bool = False)
     names = versions.select("customer_key", "first_name", "is_current")
     if current_only:
         names = names.where("is_current")
-    calendar = bounded_broadcast(
-        mart.dim_date(wh.spark).select(
-            F.col("full_date").alias("transaction_date_key"), "month_name"
-        )
-    )
     return (
         fact.join(names, "customer_key")
-        .join(calendar, "transaction_date_key")
         .select(
             "transaction_id", "transaction_amount", "currency_code", "transaction_amount_uah",
-            "first_name", "month_name",
+            "first_name", F.date_format("transaction_date_key", "MMMM").alias("month_name"),
         )
     )
 

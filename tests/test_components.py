@@ -29,8 +29,8 @@ def test_components_match_union_find(spark):
     rng = random.Random(5)
     edges = [(f"c{rng.randrange(300):03d}", f"id{rng.randrange(200)}") for _ in range(400)]
     edges += [(f"c{i:03d}", "shared-office-ip") for i in range(0, 300, 7)]  # one hot identifier
-    edges += [(f"c{i:03d}", f"chain{i}") for i in range(500, 520)]
-    edges += [(f"c{i + 1:03d}", f"chain{i}") for i in range(500, 519)]  # a long chain
+    edges += [(f"c{i:03d}", f"chain{i}") for i in range(500, 700)]
+    edges += [(f"c{i + 1:03d}", f"chain{i}") for i in range(500, 699)]  # a chain of 200
     df = spark.createDataFrame(edges, "member string, node string")
     got = {r["member"]: r["component"] for r in min_label_components(df).collect()}
     assert got == union_find(edges)

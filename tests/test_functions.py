@@ -119,3 +119,12 @@ def test_surrogate_keys_are_null_safe(spark):
     df = spark.createDataFrame([("a", None), (None, "a"), ("a", ""), ("a", None)], "x string, y string")
     k = [r["k"] for r in df.select(keys.surrogate_key(F.col("x"), F.col("y")).alias("k")).collect()]
     assert len({k[0], k[1], k[2]}) == 3 and k[0] == k[3]
+
+
+def test_conversion_keeps_large_rates_and_amounts(spark):
+    rows = [("2.5", "182345.123456789"), ("200000000000000", "41.5"), ("-0.000000001", "0.5"), (None, "2"), ("2", None)]
+    df = spark.createDataFrame(rows, "a string, r string").select(
+        money.exact_product(F.col("a").cast("decimal(38,9)"), F.col("r").cast("decimal(38,9)")).alias("u")
+    )
+    got = [r["u"] if r["u"] is None else format(r["u"], "f") for r in df.collect()]
+    assert got == ["455862.808641973", "8300000000000000.000000000", "-0.000000001", None, None]
