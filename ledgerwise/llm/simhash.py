@@ -72,19 +72,31 @@ def with_fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(digest, f"doc_id {kind}, fp long")
 
 
-def _byte_sets(max_bits: int) -> list[int]:
-    """Masks over the bytes of a fingerprint, one for each set of 8 - max_bits positions."""
-    return [sum(0xFF << 8 * i for i in chosen) for chosen in combinations(range(8), 8 - max_bits)]
+def _byte_sets(max_bits: int) -> list[tuple[int, ...]]:
+    """The sets of 8 - max_bits byte positions."""
+    return list(combinations(range(8), 8 - max_bits))
 
 
 def _signed(value: int) -> int:
     return value - (1 << 64) if value >= 1 << 63 else value
 
 
-def _first_shared(x: Column, y: Column, masks: list[int]) -> Column:
-    """Index of the first byte set in which two fingerprints agree."""
+def _index_keys(fp: Column, sets: list[tuple[int, ...]]) -> Column:
+    """For each byte set one number: the set's place above the bytes that it picks."""
+    def picked(place: int, chosen: tuple[int, ...]) -> Column:
+        key = F.lit(place << 8 * len(chosen)).cast("long")
+        for to, at in enumerate(chosen):
+            key = key.bitwiseOR(F.shiftleft(F.shiftrightunsigned(fp, 8 * at).bitwiseAND(F.lit(0xFF)), 8 * to))
+        return key
+
+    return F.array(*[picked(i, chosen) for i, chosen in enumerate(sets)])
+
+
+def _first_shared(x: Column, y: Column, sets: list[tuple[int, ...]]) -> Column:
+    """Place of the first byte set in which two fingerprints agree."""
     differ = x.bitwiseXOR(y)
-    return F.coalesce(*[F.when(differ.bitwiseAND(F.lit(_signed(m))) == 0, i) for i, m in enumerate(masks)])
+    masks = [_signed(sum(0xFF << 8 * i for i in chosen)) for chosen in sets]
+    return F.coalesce(*[F.when(differ.bitwiseAND(F.lit(m)) == 0, i) for i, m in enumerate(masks)])
 
 
 def _around(fp: Column, bits: int) -> Column:
@@ -98,20 +110,30 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, long_list: int
     all such pairs, except that within long lists a pair may be linked through others.
 
     ``max_bits`` must be even and at most 6."""
-    masks = _byte_sets(max_bits)
-    keys = F.array(*[F.struct(F.lit(i).alias("set"), F.col("fp").bitwiseAND(F.lit(_signed(m))).alias("bytes"))
-                     for i, m in enumerate(masks)])
-    index = fingerprints.select("fp", F.inline(keys))
-    lists = stored(index.groupBy("set", "bytes").agg(F.count("*").alias("n")).where("n > 1"), "simhash-lists")
-    short, long = lists.where(F.col("n") <= long_list), lists.where(F.col("n") > long_list)
-    entries = stored(index.join(short.drop("n"), ["set", "bytes"]), "simhash-entries")
-    x, y = entries.alias("x"), entries.withColumnRenamed("fp", "other").alias("y")
-    apart = F.bit_count(F.col("fp").bitwiseXOR(F.col("other")))
-    pairs = x.join(y, ["set", "bytes"]).where(
-        (F.col("fp") < F.col("other")) & (apart <= max_bits)
-        & (_first_shared(F.col("fp"), F.col("other"), masks) == F.col("set"))
-    ).select(F.col("fp").alias("a"), F.col("other").alias("b"))
-    crowded = index.join(long.drop("n"), ["set", "bytes"], "left_semi").select("fp").distinct()
+    sets = _byte_sets(max_bits)
+    index = fingerprints.select("fp", F.explode(_index_keys(F.col("fp"), sets)).alias("key"))
+    # Nearly all lists have one or two members, which their least and greatest already name.
+    lists = stored(
+        index.groupBy("key").agg(F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b")).where("n > 1"),
+        "simhash-lists",
+    )
+    # A table of its own, so that Spark knows its size: while it is small, the index isn't moved.
+    many = stored(lists.where("n > 2").select("key", "n"), "simhash-long-lists")
+    members = stored(index.join(many, "key"), "simhash-entries")
+    entries = members.where(F.col("n") <= long_list).select("key", "fp")
+    pairs = (
+        lists.where("n = 2").select("key", "a", "b")
+        .union(
+            entries.withColumnRenamed("fp", "a").join(entries.withColumnRenamed("fp", "b"), "key").where("a < b")
+            .select("key", "a", "b")
+        )
+        .where(
+            (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
+            & (_first_shared(F.col("a"), F.col("b"), sets) == F.shiftright("key", 8 * (8 - max_bits)))
+        )
+        .select("a", "b")
+    )
+    crowded = members.where(F.col("n") > long_list).select("fp").distinct()
     near = crowded.select("fp", F.explode(_around(F.col("fp"), max_bits // 2)).alias("middle"))
     # At most as many members as there are values around one, whatever the group's size.
     stars = near.groupBy("middle").agg(F.min("fp").alias("a"), F.collect_list("fp").alias("members")).where(
