@@ -13,9 +13,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _marked(text: Column) -> Column:
+    """The text as the first element of an array that ends in the text's own hash.
+
+    The parser reads one document and ignores whatever follows it. Here anything that
+    follows the document moves or hides the hash, so ``_whole`` can tell."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _whole(marked: Column, text: Column) -> Column:
+    """The document of a marked text, NULL unless the document is the whole text."""
+    return F.when(
+        F.try_variant_get(marked, "$[1]", "long") == F.xxhash64(text), F.try_variant_get(marked, "$[0]", "variant")
+    )
+
+
 def parse(text: Column) -> Column:
-    """Variant of JSON text, NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Variant of JSON text, NULL unless the whole text is one JSON document. Of repeated
+    keys in an object the last counts."""
+    return _whole(_marked(text), text)
 
 
 _KIND_OF_SCHEMA = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
@@ -60,7 +76,8 @@ def with_document(df, text: str, name: str = "_doc"):
     not deterministic, keeps such filters above it: each document is parsed once per
     row. Filters on the raw columns belong before this step.
     """
-    return df.withColumn(name, F.when(F.spark_partition_id() >= 0, parse(F.col(text))))
+    marked = df.withColumn(name, F.when(F.spark_partition_id() >= 0, _marked(F.col(text))))
+    return marked.withColumn(name, _whole(F.col(name), F.col(text)))
 
 
 def is_object_doc(text: Column, doc: Column) -> Column:

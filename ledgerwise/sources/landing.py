@@ -5,7 +5,8 @@ load instant in epoch microseconds (UTC); rate responses sit in a folder per req
 date::
 
     <source>/<SYSTEM>/<micros>.parquet | .txt | .csv      (columnar, JSON lines, CSV)
-    <source>/<SYSTEM>/<yyyy-MM-dd>/<micros>.json          (one rate response per file)
+    <source>/<SYSTEM>/<yyyy-MM-dd>/<micros>.json          (one rate response per file;
+                                   <micros>-<n>.json for further ones of that instant)
 
 Every file is read with the raw table's fixed schema -- no inference -- and each row is
 stamped with its own file's load instant and source system, taken from the path.
@@ -30,9 +31,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerwise.schemas import RAW_BODIES, RAW_SCHEMAS
 from ledgerwise.session import configure
 
-LOAD_PATTERN = r"/(\d+)\.[a-z]+$"
-SOURCE_PATTERN = r"/([^/]+)/(\d{4}-\d{2}-\d{2}/)?\d+\.[a-z]+$"
-REQUEST_DATE_PATTERN = r"/(\d{4}-\d{2}-\d{2})/\d+\.[a-z]+$"
+LOAD_PATTERN = r"/(\d+)(?:-\d+)?\.[a-z]+$"
+SOURCE_PATTERN = r"/([^/]+)/(\d{4}-\d{2}-\d{2}/)?\d+(?:-\d+)?\.[a-z]+$"
+REQUEST_DATE_PATTERN = r"/(\d{4}-\d{2}-\d{2})/\d+(?:-\d+)?\.[a-z]+$"
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions import json as J
 from ledgerwise.functions import keys, money, parsing, rules, text
+from ledgerwise.session import configure
 
 
 def one(spark, expr, value, schema="v string"):
@@ -69,6 +70,19 @@ def test_json_fields(spark):
     assert [r["obj"] for r in row] == [True, False, False]
 
 
+def test_json_must_be_one_whole_document(spark):
+    # Deliberately malformed payloads, made up for the test.
+    bad = ['{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1},"end"] x', '', ' ']
+    good = ['{"a":1}', ' {"a":0,"a":1}\n']
+    configure(spark)
+    df = spark.createDataFrame([(t,) for t in bad + good], "v string")
+    texts = df.select("v", J.is_object_text(F.col("v")).alias("ok")).collect()
+    assert {r["v"] for r in texts if r["ok"]} == set(good)
+    docs = J.with_document(df, "v").where(J.is_object_doc(F.col("v"), F.col("_doc")))
+    found = docs.select("v", J.scalar_text(J.field(F.col("_doc"), "$.a")).alias("a")).collect()
+    assert {(r["v"], r["a"]) for r in found} == {(t, "1") for t in good}
+
+
 def test_transaction_rules(spark):
     cases = [
         ("Pokupka: SILPO, KYIV", "POS Purchase", "Debit"),

@@ -49,6 +49,8 @@ def test_rate_responses_keep_whole_documents(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     body = '[{"cc": "USD", "rate": 41.5,\n "exchangedate": "01.01.2024"}]'
     write(f"{root}/src/FX_API/2024-01-01/1704103200000000.json", body)
+    write(f"{root}/src/FX_API/2024-01-01/1704103200000000-1.json", body)
     landed = land(spark, "raw_rates", f"{root}/src", f"{root}/table", f"{root}/ck").collect()
-    assert len(landed) == 1 and landed[0]["rates_payload"] == body
-    assert str(landed[0]["_request_date"]) == "2024-01-01"
+    assert [r["rates_payload"] for r in landed] == [body, body]
+    assert {(str(r["_request_date"]), r["_source_system"]) for r in landed} == {("2024-01-01", "FX_API")}
+    assert len({r["_ingested_at"] for r in landed}) == 1
