@@ -1,25 +1,23 @@
-"""Join helpers: broadcasting only what has a checked size bound."""
+"""Join helpers: lookups whose real size Spark knows when it plans the join."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups below this many rows are shipped to every task instead of shuffling the big side.
-BROADCAST_ROW_LIMIT = 2_000_000
+from ledgerwise.session import scratch_dir
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave the choice
-    to the planner (a shuffled join, or a broadcast chosen by adaptive execution
-    once the real size is known).
+def stored_lookup(df: DataFrame) -> DataFrame:
+    """A lookup (exchange rates, the code directory) written once to the shared scratch
+    folder and read back.
 
-    The count reads only ``df`` -- meant for lookups such as exchange rates or the MCC
-    directory, whose size follows the calendar or a code list rather than the data.
+    Spark then plans its joins from the files' real size: it broadcasts the lookup while
+    that is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles beyond it.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    path = scratch_dir(df.sparkSession, "lookup")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerwise.functions.money import exact_product
 from ledgerwise.functions.parsing import month_start, utc_date
 from ledgerwise.functions.rules import merchant_name
-from ledgerwise.operators.joins import broadcast_if_small
+from ledgerwise.operators.joins import stored_lookup
 from ledgerwise.operators.latest import earliest_per_key, latest_per_key
 from ledgerwise.operators.scan import HOT_KEY_ROWS, neighbours, running_sum
 from ledgerwise.plans import mart, staging
@@ -105,7 +105,7 @@ def merchant_monthly_top10(wh: Warehouse, top: int = 10) -> DataFrame:
     )
     w = Window.partitionBy("month_start").orderBy(F.desc("debit_uah"))
     ranked = per_merchant.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= top)
-    categories = broadcast_if_small(
+    categories = stored_lookup(
         mart.latest_mcc_descriptions(staging.stg_mcc_directory(wh.raw("raw_mcc_codes")))
     )
     return ranked.join(categories, "mcc", "left").select(
@@ -122,7 +122,7 @@ def customer_category_mix(wh: Warehouse) -> DataFrame:
     versions = mart.customer_versions(wh.raw("raw_customers")).select("customer_key", "customer_id")
     # A merchant's category depends on its code alone: spending is summed per (version,
     # merchant code) and the code directory is joined to that.
-    categories = broadcast_if_small(
+    categories = stored_lookup(
         mart.latest_mcc_descriptions(staging.stg_mcc_directory(wh.raw("raw_mcc_codes")))
     )
     merchant_mcc = F.when(F.col("merchant_key").isNotNull(), F.col("mcc"))

@@ -29,7 +29,7 @@ from ledgerwise.functions.rules import (
     transaction_type,
 )
 from ledgerwise.operators.history import change_points, point_in_time_join
-from ledgerwise.operators.joins import bounded_broadcast, broadcast_if_small
+from ledgerwise.operators.joins import bounded_broadcast, stored_lookup
 from ledgerwise.operators.latest import latest_per_key
 from ledgerwise.plans import staging
 from ledgerwise.warehouse import Warehouse
@@ -205,7 +205,7 @@ def dim_merchant(stg_transactions: DataFrame, stg_mcc_directory: DataFrame) -> D
         .select("mcc", merchant_name(F.col("description")).alias("merchant_name"))
         .distinct()
     )
-    lookup = broadcast_if_small(latest_mcc_descriptions(stg_mcc_directory))
+    lookup = stored_lookup(latest_mcc_descriptions(stg_mcc_directory))
     return merchants.join(lookup, "mcc", "left").select(
         merchant_key().alias("merchant_key"), "mcc", "merchant_name", "category"
     )
@@ -223,7 +223,7 @@ def dim_merchant_compat(stg_transactions: DataFrame, stg_mcc_directory: DataFram
         "mcc", F.col("mcc_category_description").alias("category")
     ).distinct()
     return (
-        merchants.join(broadcast_if_small(directory), "mcc", "left")
+        merchants.join(stored_lookup(directory), "mcc", "left")
         .select(merchant_key(compat=True).alias("merchant_key"), "mcc", "merchant_name", "category")
         .distinct()
     )
@@ -277,7 +277,7 @@ def enrich_transactions(
         "transaction_timestamp", open_past=open_past,
     ).select("f.*", "v.customer_key")
     priced = matched.join(
-        broadcast_if_small(rates).withColumnRenamed("rate_date", "transaction_date_key"),
+        stored_lookup(rates).withColumnRenamed("rate_date", "transaction_date_key"),
         ["currency_code", "transaction_date_key"],
         "left",
     )
@@ -354,7 +354,7 @@ def fact_transactions_compat(wh: Warehouse) -> DataFrame:
     joined = (
         matched.join(bounded_broadcast(types), "transaction_type")
         .join(merchants, "mcc", "left")
-        .join(broadcast_if_small(rates), ["currency_code", "transaction_date_key"], "left")
+        .join(stored_lookup(rates), ["currency_code", "transaction_date_key"], "left")
     )
     return joined.select(
         surrogate_key(F.col("transaction_id")).alias("transaction_key"),

@@ -32,7 +32,7 @@ from ledgerwise.functions.rules import (
 )
 from ledgerwise.functions.text import digits_only, title_case, trim_unicode
 from ledgerwise.operators.history import change_points
-from ledgerwise.operators.joins import broadcast_if_small
+from ledgerwise.operators.joins import stored_lookup
 from ledgerwise.operators.latest import latest_per_key
 from ledgerwise.operators.scan import neighbours
 from ledgerwise.plans import mart, staging
@@ -181,7 +181,7 @@ def run_join_daily_rate(spark, raw_dir: str) -> DataFrame:
         "rate_date", utc_date(F.col("transaction_timestamp"))
     )
     rates = mart.daily_rates(staging.stg_currency_rates(wh.raw("raw_rates")))
-    joined = latest.join(broadcast_if_small(rates), ["currency_code", "rate_date"], "left")
+    joined = latest.join(stored_lookup(rates), ["currency_code", "rate_date"], "left")
     return joined.select(
         "transaction_id", "amount", "currency_code", "rate_date", "rate_to_uah",
         to_base_currency(F.col("amount"), F.col("currency_code"), F.col("rate_to_uah")).alias("amount_uah"),

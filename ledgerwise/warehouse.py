@@ -9,9 +9,11 @@ everything before it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import copy
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwise.schemas import RAW_SCHEMAS
 from ledgerwise.session import configure, scratch_dir
@@ -23,6 +25,7 @@ class Warehouse:
         self.raw_dir = raw_dir.rstrip("/")
         self.root = (root or scratch_dir(spark, "warehouse")).rstrip("/")
         self.catalog = catalog
+        self.until: Mapping[str, object] = {}
 
     # raw layer -----------------------------------------------------------------
     def raw_path(self, name: str) -> str:
@@ -30,7 +33,15 @@ class Warehouse:
 
     def raw(self, name: str) -> DataFrame:
         """A raw table read with its fixed schema (no inference)."""
-        return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.raw_path(name))
+        rows = self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.raw_path(name))
+        until = self.until.get(name)
+        return rows if until is None else rows.where(F.col("_ingested_at") <= F.lit(until))
+
+    def as_of(self, until: Mapping[str, object]) -> Warehouse:
+        """The same warehouse, whose raw tables end at the given load instants (by table)."""
+        view = copy.copy(self)
+        view.until = until
+        return view
 
     # staging and mart ----------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
