@@ -20,9 +20,13 @@ from ledgerwise.llm.tokenizing import default_vocabulary
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that are in no language: those without text or without letters."""
+    """Drop the documents that are in no language: those without text or without letters.
+
+    Without any label to learn from, texts with letters are of unknown language and stay."""
     prepare(spark)
-    return predict(docs, train(docs), docs.columns).where("lang_pred <> 'und'").select(docs.columns)
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    identified = predict(docs, train(docs), docs.columns)
+    return identified.where((F.col("lang_pred") != "und") | has_letter).select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

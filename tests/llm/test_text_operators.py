@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerwise.llm import (
     decontamination, language_id, line_dedup, packing, page_text, personal_data, simhash, token_files, tokenizing,
     vector_search, warc,
@@ -225,6 +226,12 @@ def test_languages_of_held_out_texts(spark, docs):
     assert {r.lang_pred for r in unknown.collect()} == {"und"}
 
 
+def test_unlabelled_corpus_keeps_all_texts_with_letters(spark, docs):
+    kept = corpus_pipeline.keep_identified(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {i for i, _ in TEXTS} - {5, 6, 7, 12, 13}
+
+
 def test_plain_identifiers_follow_their_patterns():
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
