@@ -29,13 +29,40 @@ _BLOCKS = frozenset(
     "tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("hr br img input meta link wbr col area base embed source track".split())
-_UNREAD = frozenset("head script style noscript template svg iframe textarea title".split())
+#: Skipped up to their end tag; without one, HTML has the rest of the page in them. A head's
+#: own elements are all here or void, so whatever else stands in a head belongs to the body.
+_UNREAD = frozenset("script style noscript template iframe textarea title".split())
+#: A drawing ends where one of these begins, or a block element around it ends. Inside the
+#: elements of _EMBEDS they are part of the drawing.
+_LEAVES_SVG = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta "
+    "nobr ol p pre ruby s small span strike strong sub sup table tt u ul var".split()
+)
+_EMBEDS = frozenset("foreignobject desc title".split())
 #: These end an open element of the same kind.
 _SELF_CLOSING = frozenset("p li td th tr dt dd option".split())
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"<]*+"|'[^'<]*+'|[^>])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
+def _svg_end(page: str, at: int) -> int:
+    """Where the drawing ends whose start tag ends at ``at``."""
+    drawings, embeds = 1, 0
+    for m in _TAG.finditer(page, at):
+        tag = (m[2] or "").lower()
+        if tag == "svg" or tag in _EMBEDS:
+            step = -1 if m[1] else not m[3].endswith("/")
+            if tag == "svg":
+                drawings += step
+            else:
+                embeds = max(embeds + step, 0)
+            if not drawings:
+                return m.end()
+        elif not embeds and tag in (_BLOCKS if m[1] else _LEAVES_SVG):
+            return m.start()
+    return len(page)
+
+
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """(ancestors with their class and id words, text, characters inside links) of each leaf
     block in page order. Unclosed elements end where HTML ends them or with their parent."""
@@ -59,6 +86,9 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         if tag in _UNREAD and not closing:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
+        elif tag == "svg":
+            if not closing and not m[3].endswith("/"):
+                at = _svg_end(page, at)
         elif tag == "a":
             in_link = not closing
         elif tag == "br":

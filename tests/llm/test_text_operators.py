@@ -282,6 +282,18 @@ def test_article_text_of_unseen_layouts(spark):
         1: "A & B\n\nOne two.\n\nThree four", 2: "", 3: "", 4: ""}
 
 
+@pytest.mark.parametrize("page, want", [
+    ("<head><title>x</title><meta name=a><body><article><p>One", ["One"]),
+    ("<head><style>p {}</style><p>One</p>", ["One"]),
+    ("<p>One <svg class='i' viewBox='0 0 1 1' /> two</p><p>Three</p><svg><text>no</text></svg><p>Four", ["One two", "Three", "Four"]),
+    ("<div><svg><path d='M0'><p>One</p></div><p>Two", ["One", "Two"]),
+    ("<div>One<svg><path d='M0'></div>Two", ["One", "Two"]),
+    ("<svg><svg></svg><foreignObject><p>no</p></foreignObject><text>no</text></svg><p>One", ["One"]),
+])
+def test_open_heads_and_drawings_end_where_html_ends_them(page, want):
+    assert [text for _, text, _ in page_text.blocks(page)] == want
+
+
 # Archives and vectors -----------------------------------------------------------------------
 
 
