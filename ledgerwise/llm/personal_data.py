@@ -91,8 +91,15 @@ _SINGLE = dict(zip(_LOOKS, _LATIN)) | dict.fromkeys(_INVISIBLE, "") | {"\u00a0":
 _SINGLE |= {chr(c): "-" for c in range(0x2010, 0x2016)}
 
 
-#: Texts without any of these have no disguises; Arrow looks for them in a whole batch.
-_SUSPECT = rf"(?i)\bdot\b|[(\[{{<]\s*(?:at|@|\.)\s*[)\]}}>]|{_WORD}(?:[ -]+{_WORD}){{3}}|{_FOREIGN}"
+# What Python's \s and \w match, and more, for Arrow's expressions, whose own are ASCII only.
+_SPACE = r"[\x09-\x0d\x1c-\x1f\x{85}\pZ]"
+_NAME = r"[0-9A-Za-z_\x{80}-\x{10ffff}-]"
+#: Texts without any of these have no disguises; Arrow looks for them in a whole batch. Every
+#: disguise that _REWRITE needs for an identifier must be among them.
+_SUSPECT = (
+    rf"(?i){_SPACE}dot{_SPACE}|[(\[{{<]{_SPACE}*(?:at|@|dot|\.){_SPACE}*[)\]}}>]"
+    rf"|{_SPACE}at{_SPACE}+{_NAME}+\.{_NAME}|{_WORD}(?:[ -]+{_WORD}){{3}}|{_FOREIGN}"
+)
 
 
 def normalise(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:

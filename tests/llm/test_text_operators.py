@@ -11,6 +11,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -252,16 +253,37 @@ def test_plain_identifiers_follow_their_patterns():
         assert personal_data.plain_identifiers(text) == want
 
 
-@pytest.mark.parametrize("text, kind, source", [
+DISGUISED = [
     ("write to jane (at) example (dot) com now", "email", "jane (at) example (dot) com"),
     ("so jаne@example.com", "email", "jаne@example.com"),
     ("call plus four nine one seven zero one two three four five", "phone", "plus four nine one seven zero one two three four five"),
     ("host １９２.168.1.1 up", "ip", "１９２.168.1.1"),
-])
+    ("write to john at example.com", "email", "john at example.com"),
+    ("write to john\u2003AT\u2003example.com", "email", "john\u2003AT\u2003example.com"),
+]
+
+
+@pytest.mark.parametrize("text, kind, source", DISGUISED)
 def test_disguised_identifiers_map_back_to_the_source(text, kind, source):
     assert (kind, source) in [(s["kind"], text[s["start"]:s["end"]]) for s in personal_data.identifiers(text)]
 
 
+def test_disguises_are_found_in_tables(spark):
+    rows = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(DISGUISED)], "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, DISGUISED[r.doc_id][0][s.start:s.end]) for s in r.spans]
+             for r in personal_data.find_personal_data(rows).collect()}
+    assert all((kind, source) in found[i] for i, (_, kind, source) in enumerate(DISGUISED))
+
+
+def test_texts_passed_over_have_no_disguised_identifiers():
+    rng = random.Random(5)
+    parts = "jo at AT dot . @ ( ) [ ] one two six plus + - 49 192 4111 a.com b \u00a0 \u2003 é".split(" ") + [" "] * 12
+    texts = ["".join(rng.choices(parts, k=rng.randint(3, 24))) for _ in range(30_000)]
+    suspect = pc.match_substring_regex(pa.array(texts), personal_data._SUSPECT).to_pylist()
+    assert 1000 < sum(suspect) < 29_000
+    assert not [t for t, s in zip(texts, suspect) if not s and personal_data.identifiers(t) != personal_data.identifiers(t, False)]
+
+
 def test_texts_without_personal_data_have_no_spans(docs, none):
     assert all(r.spans == [] for r in personal_data.find_personal_data(docs).collect())
     assert personal_data.find_personal_data(none).count() == 0
