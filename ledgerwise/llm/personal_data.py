@@ -77,7 +77,10 @@ _SPELLED = [
 ]
 _DIGIT_WORDS = {word: str(d) for d, words in enumerate(_SPELLED) for word in words.split()}
 _WORD = "(?:" + "|".join(sorted(_DIGIT_WORDS, key=len, reverse=True)) + ")"
-_NUMBER = re.compile(rf"\b(?:plus[ -]+)?{_WORD}(?:[ -]+{_WORD}){{3,}}\b", re.IGNORECASE)
+_NUMBER = rf"\b(?:plus[ -]+)?{_WORD}(?:[ -]+{_WORD})*\b"
+#: Runs of so many number words are digits anywhere. Shorter ones may be plain words, so the
+#: text is also read without changing them.
+_LONG_RUN = 4
 _AT = r"\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*"
 _DOT = r"\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|(?<=\w)\s+dot\s+(?=\w)"
 # "at" alone is a common word: it counts only before a name and a disguised or plain dot.
@@ -85,8 +88,9 @@ _BARE_AT = rf"(?<=\w)\s+at\s+(?=[\w-]+(?:\s+dot\s+|\s*[(\[{{]\s*dot|\.\w))"
 # Those, no-break spaces, dashes, full-width characters, and Arabic, Persian and Indic digits.
 _FOREIGN = f"[{_LOOKS}{_INVISIBLE}\u00a0\u2010-\u2015\uff01-\uff5e\u0660-\u0669\u06f0-\u06f9\u0966-\u096f]"
 _REWRITE = re.compile(
-    rf"(?P<at>{_AT}|{_BARE_AT})|(?P<dot>{_DOT})|(?P<number>{_NUMBER.pattern})|(?P<odd>{_FOREIGN})", re.IGNORECASE
+    rf"(?P<at>{_AT}|{_BARE_AT})|(?P<dot>{_DOT})|(?P<number>{_NUMBER})|(?P<odd>{_FOREIGN})", re.IGNORECASE
 )
+_SHORT_RUN = re.compile(rf"\b{_WORD}\b", re.IGNORECASE)
 _SINGLE = dict(zip(_LOOKS, _LATIN)) | dict.fromkeys(_INVISIBLE, "") | {"\u00a0": " "}
 _SINGLE |= {chr(c): "-" for c in range(0x2010, 0x2016)}
 
@@ -94,16 +98,20 @@ _SINGLE |= {chr(c): "-" for c in range(0x2010, 0x2016)}
 # What Python's \s and \w match, and more, for Arrow's expressions, whose own are ASCII only.
 _SPACE = r"[\x09-\x0d\x1c-\x1f\x{85}\pZ]"
 _NAME = r"[0-9A-Za-z_\x{80}-\x{10ffff}-]"
+#: Number words that can be part of an identifier: next to a digit, a plus, a dot or many others.
+_DIGITS_NEAR = (
+    rf"(?:[0-9+]|plus)[ ().-]*{_WORD}|{_WORD}[ ().-]*[0-9]|{_WORD}\.{_WORD}|{_WORD}(?:[ -]+{_WORD}){{3}}"
+)
 #: Texts without any of these have no disguises; Arrow looks for them in a whole batch. Every
 #: disguise that _REWRITE needs for an identifier must be among them.
 _SUSPECT = (
     rf"(?i){_SPACE}dot{_SPACE}|[(\[{{<]{_SPACE}*(?:at|@|dot|\.){_SPACE}*[)\]}}>]"
-    rf"|{_SPACE}at{_SPACE}+{_NAME}+\.{_NAME}|{_WORD}(?:[ -]+{_WORD}){{3}}|{_FOREIGN}"
+    rf"|{_SPACE}at{_SPACE}+{_NAME}+\.{_NAME}|{_DIGITS_NEAR}|{_FOREIGN}"
 )
 
 
-def normalise(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
-    """The text without disguises, and for each stretch of it: where it starts there, its
+def normalise(text: str, least: int = _LONG_RUN) -> tuple[str, list[tuple[int, int, int, bool]]]:
+    """The text without disguises (of number words, runs of ``least`` or more), and for each stretch of it: where it starts there, its
     source's start and end, and whether it was copied character by character."""
     out: list[str] = []
     origin: list[tuple[int, int, int, bool]] = []
@@ -117,6 +125,9 @@ def normalise(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
             size += len(piece)
 
     for m in _REWRITE.finditer(text):
+        spelled = re.findall(r"\w+", m[0]) if m["number"] else ()
+        if m["number"] and len(spelled) - (spelled[0].lower() == "plus") < least:
+            continue
         emit(text[done:m.start()], done, m.start(), True)
         done = m.end()
         if m["number"]:
@@ -136,17 +147,27 @@ def normalise(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
 
 
 def disguised_identifiers(text: str) -> list[tuple[int, int, int]]:
-    """Like :func:`plain_identifiers`, for the text without its disguises."""
-    plain, origin = normalise(text)
-    starts = [o[0] for o in origin]
-    found = []
-    for start, kind, end in plain_identifiers(plain):
-        first, last = origin[bisect_right(starts, start) - 1], origin[bisect_right(starts, end - 1) - 1]
-        found.append((
-            first[1] + (start - first[0] if first[3] else 0), kind,
-            last[1] + end - last[0] if last[3] else last[2],
-        ))
-    return found
+    """Like :func:`plain_identifiers`, for the text without its disguises.
+
+    It is read with and without short runs of number words as digits, as a word such as
+    "one" after a card number would spoil it. A single such word beside what is an identifier
+    without it is taken for a plain word."""
+    found: set[tuple[int, int, int]] = set()
+    for least in (_LONG_RUN, 1) if _SHORT_RUN.search(text) else (_LONG_RUN,):
+        plain, origin = normalise(text, least)
+        starts = [o[0] for o in origin]
+        spans = set()
+        for start, kind, end in plain_identifiers(plain):
+            first, last = origin[bisect_right(starts, start) - 1], origin[bisect_right(starts, end - 1) - 1]
+            start = first[1] + (start - first[0] if first[3] else 0)
+            end = last[1] + end - last[0] if last[3] else last[2]
+            if not any(
+                k == kind and start <= a and b <= end and len(_SHORT_RUN.findall(f"{text[start:a]} {text[b:end]}")) < 2
+                for a, k, b in found
+            ):
+                spans.add((start, kind, end))
+        found |= spans
+    return sorted(found)
 
 
 def identifiers(text: str | None, disguised: bool = True) -> list[dict]:

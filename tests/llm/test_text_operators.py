@@ -260,6 +260,11 @@ DISGUISED = [
     ("host １９２.168.1.1 up", "ip", "１９２.168.1.1"),
     ("write to john at example.com", "email", "john at example.com"),
     ("write to john\u2003AT\u2003example.com", "email", "john\u2003AT\u2003example.com"),
+    ("ping one nine two dot one six eight dot one dot one now", "ip", "one nine two dot one six eight dot one dot one"),
+    ("ping one.one.one.one now", "ip", "one.one.one.one"),
+    ("call +49 one five one 2345678 today", "phone", "+49 one five one 2345678"),
+    ("call +49 151 23456 seven eight", "phone", "+49 151 23456 seven eight"),
+    ("card 4111 1111 1111 one one one 1 expired", "card", "4111 1111 1111 one one one 1"),
 ]
 
 
@@ -268,6 +273,12 @@ def test_disguised_identifiers_map_back_to_the_source(text, kind, source):
     assert (kind, source) in [(s["kind"], text[s["start"]:s["end"]]) for s in personal_data.identifiers(text)]
 
 
+def test_number_words_beside_identifiers_stay_words():
+    for text in ("call +49 151 2345678 one day", "card ４111 1111 1111 1111 one day"):
+        (span,) = personal_data.identifiers(text)
+        assert text[span["end"]:] == " one day"
+
+
 def test_disguises_are_found_in_tables(spark):
     rows = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(DISGUISED)], "doc_id long, text string")
     found = {r.doc_id: [(s.kind, DISGUISED[r.doc_id][0][s.start:s.end]) for s in r.spans]
