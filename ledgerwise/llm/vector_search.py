@@ -3,7 +3,8 @@
 Vectors lie in lists around centroids; one near a border is in the lists of all centroids
 almost as near as its nearest. A small graph of the centroids, held in every task's memory,
 finds those near a query, and only lists almost as near as the nearest are searched: few
-where vectors cluster, more where they don't. Lists with many vectors or queries are
+where vectors cluster, more where they don't. How many is widened until a sample of the
+queries finds nearly all of its true neighbours, in the end to all lists. Lists with many vectors or queries are
 searched in parts, so that no task depends on how evenly vectors or queries are spread.
 """
 
@@ -28,7 +29,11 @@ JOIN_RATIO = 1.1
 SEARCH_RATIO = 1.2
 MOST_COPIES = 4
 #: Centroids that the graph search keeps in view, which is also the most lists for a query.
+#: This and SEARCH_RATIO are where widening starts.
 BEAM = 64
+#: Share of the true neighbours to find, as measured on so many queries.
+RECALL = 0.95
+RECALL_QUERIES = 256
 #: Vectors or queries of a list that one task compares at once.
 PART = 4096
 
@@ -43,9 +48,30 @@ class CentroidGraph:
         far = np.random.default_rng(0).integers(0, n, (n, 4))
         self.links = np.hstack([near, far])
 
-    def nearest(self, vectors: np.ndarray, beam: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(
+        self, vectors: np.ndarray, beam: int, ratio: float, sizes: np.ndarray | None = None, least: int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
         """(row, centroid) for the centroids within ``ratio`` of each row's nearest distance,
-        nearest first and at most ``beam``, as found by walking the graph."""
+        nearest first and at most ``beam``, as found by walking the graph.
+
+        With the lists' ``sizes``, each row gets as many more as hold ``least`` vectors."""
+        if beam * self.links.shape[1] >= len(self.centroids):  # the walk would see most of them
+            cosine = vectors @ self.centroids.T
+            view = np.argsort(-cosine, axis=1)[:, :beam]
+        else:
+            cosine, view = self._walk(vectors, beam)
+        distance = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(cosine, view, 1), 1e-12))
+        near = distance <= ratio * distance[:, :1]
+        if sizes is not None:
+            held = np.cumsum(sizes[view], axis=1)
+            if beam < len(self.centroids) and (held[:, -1] < least).any():
+                return self.nearest(vectors, 2 * beam, ratio, sizes, least)
+            near |= held - sizes[view] < least
+        row, place = np.nonzero(near)
+        return row, view[row, place]
+
+    def _walk(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """Cosines (-inf where not visited) and the nearest ``beam`` centroids of each row."""
         rows = np.arange(len(vectors))[:, None]
         cosine = np.full((len(vectors), len(self.centroids)), -np.inf)
         view = np.repeat(np.arange(min(8, len(self.centroids)))[None], len(vectors), axis=0)
@@ -55,14 +81,11 @@ class CentroidGraph:
             fresh[rows, self.links[view].reshape(len(vectors), -1)] = True
             at, to = np.nonzero(fresh & np.isinf(cosine))
             if not len(at):
-                break
+                return cosine, view
             for lo in range(0, len(at), 1 << 18):
                 a, t = at[lo: lo + (1 << 18)], to[lo: lo + (1 << 18)]
                 cosine[a, t] = np.einsum("ij,ij->i", vectors[a], self.centroids[t])
             view = np.argsort(-cosine, axis=1)[:, :beam]
-        distance = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(cosine, view, 1), 1e-12))
-        row, place = np.nonzero(distance <= ratio * distance[:, :1])
-        return row, view[row, place]
 
 
 def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 10) -> np.ndarray:
@@ -94,14 +117,16 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _listed(vectors: DataFrame, graph: CentroidGraph, beam: int, ratio: float) -> DataFrame:
+def _listed(
+    vectors: DataFrame, graph: CentroidGraph, beam: int, ratio: float, sizes: np.ndarray | None = None, least: int = 0
+) -> DataFrame:
     """``vectors`` (id, v) with a row for each list found."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, len(batch), 512):
                 rows = batch.slice(lo, 512)
-                row, which = graph.nearest(_unit(_matrix(rows.column("v"))), beam, ratio)
+                row, which = graph.nearest(_unit(_matrix(rows.column("v"))), beam, ratio, sizes, least)
                 taken = rows.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
                     [taken.column("id"), taken.column("v"), pa.array(which.astype(np.int32))], ["id", "v", "list"]
@@ -110,6 +135,44 @@ def _listed(vectors: DataFrame, graph: CentroidGraph, beam: int, ratio: float) -
     return vectors.mapInArrow(place, "id long, v array<double>, list int")
 
 
+def _search_width(
+    indexed: DataFrame, asked: DataFrame, postings: DataFrame, graph: CentroidGraph, sizes: np.ndarray, k: int
+) -> tuple[int, float]:
+    """The beam and ratio with which a sample of the queries finds RECALL of its ``k`` nearest
+    vectors, which are taken from a comparison with all vectors."""
+    sample = asked.orderBy(F.xxhash64("id"), "id").limit(RECALL_QUERIES).toArrow()
+    if not len(sample):
+        return BEAM, SEARCH_RATIO
+    unit, own = _unit(_matrix(sample["v"].combine_chunks())), sample["id"].to_numpy()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                ids, score = batch.column("id").to_numpy(), unit @ _unit(_matrix(batch.column("v"))).T
+                score[own[:, None] == ids] = -np.inf
+                keep = min(k, len(ids))
+                top = np.argpartition(-score, keep - 1, axis=1)[:, :keep]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(np.arange(len(own)), keep)), pa.array(ids[top].ravel()),
+                     pa.array(np.take_along_axis(score, top, 1).ravel())], ["query", "id", "score"]
+                )
+
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    scored = indexed.mapInArrow(compare, "query long, id long, score double").where("score > double('-inf')")
+    true = scored.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).select("query", "id")
+    places = postings.select("id", "list").join(F.broadcast(stored(true, "true-neighbours")), "id").toArrow()
+    pairs = np.stack([places["query"].to_numpy(), places["id"].to_numpy()], axis=1)
+    neighbours = len(np.unique(pairs, axis=0))
+    beam, ratio = BEAM, SEARCH_RATIO
+    while True:
+        searched = np.zeros((len(own), len(sizes)), bool)
+        searched[graph.nearest(unit, beam, ratio, sizes, MOST_COPIES * (k + 1))] = True
+        found = pairs[searched[pairs[:, 0], places["list"].to_numpy()]]
+        if len(np.unique(found, axis=0)) >= RECALL * neighbours:
+            return beam, ratio
+        beam, ratio = 2 * beam, 1.1 * ratio if beam < 16 * len(sizes) else float("inf")
+
+
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """(id, v) of the rows whose vector is not null or zero and has only finite components."""
     v = F.col(vector_column).cast("array<double>")
@@ -145,7 +208,12 @@ def nearest_neighbours(
     postings = stored(_listed(indexed, graph, MOST_COPIES, JOIN_RATIO), "posting-lists")
     # Equal queries are searched once, under their smallest id.
     asked = stored(queries.groupBy("v").agg(F.min("id").alias("id")).select("id", "v"), "distinct-queries")
-    probes = stored(_listed(asked, graph, BEAM, SEARCH_RATIO), "probes")
+    held = np.zeros(len(graph.centroids), np.int64)
+    for r in postings.groupBy("list").count().collect():
+        held[r["list"]] = r["count"]
+    beam, ratio = _search_width(indexed, asked, postings, graph, held, k)
+    # A vector is in up to MOST_COPIES lists, so these hold k others at least, if there are so many.
+    probes = stored(_listed(asked, graph, beam, ratio, held, MOST_COPIES * (k + 1)), "probes")
     sizes = postings.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts")).join(
         probes.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("blocks")), "list"
     )

@@ -378,3 +378,18 @@ def test_neighbours_match_brute_force(spark):
         hits += len({i for _, i, _ in found} & set(order))
     assert not got and hits >= 0.9 * 150
     assert vector_search.nearest_neighbours(table.where("vec_id < 0"), F.lit(True)).count() == 0
+
+
+def test_many_lists_lose_no_neighbours(spark):
+    rng = np.random.default_rng(1)
+    spread = rng.normal(size=(6000, 32))
+    tight = np.repeat(rng.normal(size=(100, 32)), 3, axis=0) + rng.normal(size=(300, 32)) * 1e-4
+    for vectors, size, least in ((spread, 10, 0.9), (tight, 3, 0.4)):
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        got = defaultdict(set)
+        for r in vector_search.nearest_neighbours(rows, F.col("vec_id") % 50 == 0, list_vectors=size).collect():
+            got[r.query_id].add(r.vec_id)
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        order = np.argsort(-(unit[::50] @ unit.T), axis=1)[:, 1:6]
+        assert all(len(got[q]) == 5 for q in range(0, len(vectors), 50))
+        assert sum(len(got[50 * q] & set(near.tolist())) for q, near in enumerate(order)) >= least * order.size
