@@ -47,9 +47,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark, exactly or nearly."""
     found = find_passages(docs, table(spark, data_dir, "benchmark"))
-    return found.where("n_hit = 0").select(docs.columns)
+    return found.where("n_hit = 0 and n_near = 0").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

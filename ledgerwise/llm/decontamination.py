@@ -5,7 +5,8 @@ files are shards by document, each sorted by word, so it is written without movi
 and a few words' postings are read without the rest. A phrase is looked up from its rarest
 word: that word's positions, less its offset in the phrase, are the possible starts, which
 are intersected with the next rarest word's in the same way. The few starts that remain are
-compared word by word with the documents.
+compared word by word with the documents. A phrase also occurs nearly where all its words stand
+in order, each at most a few words off its place.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from ledgerwise.llm.tables import stored, table
 from ledgerwise.session import scratch_dir
 
 WINDOW_WORDS = 10
+#: Words that a phrase's words may be off their place, seen from its rarest word.
+DRIFT = 1
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BREAKS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
@@ -83,9 +86,27 @@ def lookup(index: DataFrame, phrases: DataFrame, drift: int = 0) -> DataFrame:
     return both.union(starts.where("size = 1").select("doc_id", "phrase_id", "start")).distinct()
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+def _stands_near(own: Column, phrase: Column, drift: int) -> Column:
+    """Whether the phrase's words stand in ``own`` in order, each within ``drift`` of its place."""
+
+    def follow(last: Column, i: Column) -> Column:
+        """The first place of word i after ``last``; null from the first missing word on."""
+        place = phrase["start"] + i
+        first = F.greatest(last + 1, place - drift)
+        among = F.slice(own, first + 1, F.greatest(place + drift - first + 1, F.lit(0)))
+        at = F.array_position(among, phrase["words"][i]).cast("int")
+        return F.when(last.isNotNull(), F.when(at > 0, first + at - 1))
+
+    return F.aggregate(F.sequence(F.lit(0), phrase["size"] - 1), F.lit(-1), follow).isNotNull()
+
+
+def find_passages(
+    docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, drift: int = DRIFT
+) -> DataFrame:
     """``docs`` with n_words, n_hit (words inside any benchmark phrase) and items (the
-    item_ids, as sorted strings, whose phrases occur).
+    item_ids, as sorted strings, whose phrases occur), and for phrases that occur only nearly,
+    with words up to ``drift`` off their place, n_near (how many) and near_items (their
+    item_ids without those in items).
 
     Rows that share a doc_id are searched each for itself, those with a null doc_id not at
     all. Other columns stay, but columns named like the new ones are replaced."""
@@ -93,7 +114,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
     terms = stored(phrases.select(F.explode("words").alias("word")).distinct(), "benchmark-words")
     index = build_index(docs, terms)
     found = (
-        lookup(index, phrases).join(phrases, "phrase_id")
+        lookup(index, phrases, drift).join(phrases, "phrase_id")
         .groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.collect_list(F.struct("start", F.size("words").alias("size"), "words",
                                      F.col("items").cast("array<string>").alias("items"))).alias("_found"))
@@ -101,8 +122,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
     found = stored(found, "passages")
 
     def searched(own: Column) -> Column:
-        hits = F.filter("_found", lambda h: F.slice(own, h["start"] + 1, h["size"]) == h["words"])
+        def exact(h: Column) -> Column:
+            return F.slice(own, h["start"] + 1, h["size"]) == h["words"]
+
+        hits = F.filter("_found", exact)
+        near = F.filter("_found", lambda h: ~exact(h) & _stands_near(own, h, drift))
         return F.struct(
+            F.size(F.array_except(F.transform(near, lambda h: h["words"]), F.transform(hits, lambda h: h["words"]))).alias("n_near"),
+            F.array_sort(F.array_except(
+                F.flatten(F.transform(near, lambda h: h["items"])), F.flatten(F.transform(hits, lambda h: h["items"]))
+            )).alias("near_items"),
             F.size(own).cast("long").alias("n_words"),
             F.array_sort(F.transform(hits, lambda h: F.struct(h["start"], h["start"] + h["size"]))).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.transform(hits, lambda h: h["items"])))).alias("items"),
@@ -121,13 +150,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
         "n_words": F.col("_result.n_words"),
         "n_hit": hit.cast("long"),
         "items": F.coalesce("_result.items", F.array().cast("array<string>")),
+        "n_near": F.when(F.col("_found").isNotNull(), F.col("_result.n_near")).otherwise(0).cast("long"),
+        "near_items": F.coalesce("_result.near_items", F.array().cast("array<string>")),
     }).drop("_doc", "_found", "_result")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document stands in the benchmark, and a digest of the items found."""
+    """How much of each document stands in the benchmark, a digest of the items found, and the
+    items found only nearly."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return find_passages(docs, table(spark, data_dir, "benchmark")).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.array_join("near_items", ",").alias("near_items"),
     )

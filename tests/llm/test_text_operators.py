@@ -208,6 +208,20 @@ def test_proximity_lookup_allows_drift(spark):
     assert {r.doc_id for r in decontamination.lookup(index, phrases, drift=1).collect()} == {1, 2}
 
 
+def test_passages_with_a_word_more_are_found_nearly(spark):
+    item = [f"w{i}" for i in range(18)]
+    texts = {1: item, 2: [*item[:9], "more", *item[9:]], 3: ["x", *item[:9], "more", "and", "more", *item[9:]],
+             4: item[::-1], 5: item[:9], 6: None}
+    docs = spark.createDataFrame([(i, x and " ".join(x)) for i, x in texts.items()], "doc_id long, text string")
+    folder = scratch_dir(spark, "passages-test")
+    spark.createDataFrame([(7, " ".join(item))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    found = {r.doc_id: r for r in decontamination.contaminated_documents(spark, folder).collect()}
+    assert {i: (r.n_hit, r.near_items) for i, r in found.items()} == {
+        1: (18, ""), 2: (0, "7"), 3: (0, ""), 4: (0, ""), 5: (0, ""), 6: (0, "")}
+    assert {r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, folder).collect()} == {3, 4, 5, 6}
+
+
 # Languages, personal data, pages ------------------------------------------------------------
 
 
