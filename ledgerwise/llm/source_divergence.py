@@ -12,10 +12,9 @@ skyband), the partitions' skybands are merged the same way, and only what is lef
 
 from __future__ import annotations
 
-import re
 from array import array
 from bisect import bisect
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,53 +32,41 @@ TOP_TERMS = 200
 #: Shares are counted in parts of this number.
 PARTS = 1_000_000_000
 
-#: ASCII letters and everything beyond ASCII, in lower-cased UTF-8.
-TERM = re.compile(rb"[a-z\x80-\xff]+")
-BREAK = re.compile(rb"[^a-z\x80-\xff]")
-#: Long texts are read in slices of about so many bytes.
-SLICE_BYTES = 1 << 20
-#: A task sends its counts on when it has so many.
-MOST_COUNTS = 200_000
+#: Lower-cases ASCII letters, keeps what is beyond ASCII and makes all else a space, byte by byte.
+TERM_BYTES = np.array([ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(128)] + list(range(128, 256)), np.uint8)
 #: Shares compared at once.
 MOST_CELLS = 1 << 20
 
 
-def _slices(text: bytes) -> Iterator[list[bytes]]:
-    """The terms of a text, a slice at a time. No term is cut."""
-    start = 0
-    while start < len(text):
-        found = BREAK.search(text, start + SLICE_BYTES)
-        end = found.start() if found else len(text)
-        yield TERM.findall(text, start, end)
-        start = end
+def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, and how often each occurs."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.diff(np.append(first, len(keys)))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each term in each group, summed over what the task has read."""
-    seen: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
-
-    def counted() -> pa.RecordBatch:
-        rows = [(*group, term, n, docs[term]) for group, (terms, docs) in seen.items() for term, n in terms.items()]
-        lang, source, term, n, docs = zip(*rows) if rows else [()] * 5
-        return pa.RecordBatch.from_arrays(
-            [pa.array(lang, pa.string()), pa.array(source, pa.string()), pa.array(term, pa.binary()).cast(pa.string()),
-             pa.array(n, pa.int64()), pa.array(docs, pa.int64())],
-            ["lang", "source", "term", "n", "docs"],
-        )
-
+    """Occurrences and documents of each term in each group, summed over a batch of texts."""
     for batch in batches:
-        lang, source, text = (column.to_pylist() for column in batch.columns)
-        for i, whole in enumerate(text):
-            terms, docs = seen[lang[i], source[i]]
-            once: set[bytes] = set()
-            for found in _slices(whole.encode().lower()):
-                terms.update(found)
-                once.update(found)
-            docs.update(once)
-            if sum(len(t) for t, _ in seen.values()) > MOST_COUNTS:
-                yield counted()
-                seen.clear()
-    yield counted()
+        text = batch.column("text")
+        _, ends, data = text.buffers()
+        if not len(text) or not data:
+            continue
+        spaced = pa.py_buffer(TERM_BYTES[np.frombuffer(data, np.uint8)])
+        lists = pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(text), ends, spaced, None, 0, text.offset))
+        coded = lists.flatten().dictionary_encode()
+        terms, term = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+        doc = pc.list_parent_indices(lists).to_numpy().astype(np.int64)
+        pairs = pa.StructArray.from_arrays([batch.column("lang"), batch.column("source")], ["lang", "source"]).to_pylist()
+        numbers: dict[tuple[str, str], int] = {}
+        group = np.array([numbers.setdefault((p["lang"], p["source"]), len(numbers)) for p in pairs], np.int64)
+        key, n = _tally(group[doc] * len(terms) + term)
+        once, _ = _tally(doc * len(terms) + term)
+        _, docs = _tally(group[once // len(terms)] * len(terms) + once % len(terms))
+        names = [pa.array(x, pa.string()).take(pa.array(key // len(terms))) for x in zip(*numbers)]
+        counted = [*names, terms.take(pa.array(key % len(terms))), pa.array(n), pa.array(docs)]
+        found = pa.RecordBatch.from_arrays(counted, ["lang", "source", "term", "n", "docs"])
+        yield found.filter(pc.not_equal(found.column("term"), ""))  # the ends of texts split off empty ones
 
 
 def kept_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -88,7 +75,7 @@ def kept_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     counted = docs.select("lang", "source", "text").mapInArrow(
         _count, "lang string, source string, term string, n long, docs long"
     )
-    # Dealt by term, both sums need no further shuffle. A term has a row for each source and task.
+    # Dealt by term, both sums need no further shuffle. A term has a row for each source and batch.
     by_source = counted.repartition("lang", "term").groupBy("lang", "term", "source").agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs")
     )
@@ -175,6 +162,11 @@ def _skyband(rows: DataFrame, k: int) -> DataFrame:
         # looked at: whatever they dominate is dominated by k kept ones too.
         group, items, totals = None, [], array("q")
         for batch in batches:
+            # Of rows with equal counts, the first k dominate the rest.
+            codes = [batch.column(c).dictionary_encode().indices.to_numpy() for c in ("lang", "source", "n", "lang_n")]
+            new = np.append(True, np.any([c[1:] != c[:-1] for c in codes], axis=0))[: len(batch)]
+            at = np.arange(len(batch))
+            batch = batch.filter(pa.array(at - np.maximum.accumulate(np.where(new, at, 0)) < k))
             kept = []
             columns = (batch.column(c).to_pylist() for c in ("lang", "source", "item", "lang_n"))
             for i, (lang, source, item, total) in enumerate(zip(*columns)):
