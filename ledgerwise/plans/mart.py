@@ -15,6 +15,8 @@ against reports built on the legacy tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -245,8 +247,9 @@ def daily_rates(stg_currency_rates: DataFrame) -> DataFrame:
 # Fact ------------------------------------------------------------------------------
 
 
-def owner_versions(stg_accounts: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each account paired with every history version of its current owner.
+def owner_versions(stg_accounts: DataFrame, versions: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each account paired with every history version of its current owner. ``carry`` names
+    version columns to keep besides the key and the interval.
 
     Both inputs are dimension-sized, so this join is cheap; joining the fact to its
     result on account_id alone saves a second shuffle of the fact by customer.
@@ -254,7 +257,7 @@ def owner_versions(stg_accounts: DataFrame, versions: DataFrame) -> DataFrame:
     owners = stg_accounts.select("account_id", F.col("customer_id").alias("owner_id"))
     return owners.join(
         versions.select(
-            F.col("customer_id").alias("owner_id"), "customer_key", "valid_from", "valid_to", "is_first"
+            F.col("customer_id").alias("owner_id"), "customer_key", "valid_from", "valid_to", "is_first", *carry
         ),
         "owner_id",
     )
@@ -266,16 +269,18 @@ def enrich_transactions(
     versions: DataFrame,
     rates: DataFrame,
     open_past: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Fact rows for typed transactions: owner version at the transaction time, keys
-    computed from natural keys, and the amount converted to UAH."""
+    computed from natural keys, and the amount converted to UAH. ``carry`` names columns of
+    the matched version to add; ``owner_id`` is its customer."""
     dated = transactions.where(F.col("transaction_timestamp").isNotNull()).withColumn(
         "transaction_date_key", utc_date(F.col("transaction_timestamp"))
     )
     matched = point_in_time_join(
-        dated, owner_versions(stg_accounts, versions), "account_id", "account_id",
-        "transaction_timestamp", open_past=open_past,
-    ).select("f.*", "v.customer_key")
+        dated, owner_versions(stg_accounts, versions, [c for c in carry if c != "owner_id"]),
+        "account_id", "account_id", "transaction_timestamp", open_past=open_past,
+    ).select("f.*", "v.customer_key", *[f"v.{c}" for c in carry])
     priced = matched.join(
         stored_lookup(rates).withColumnRenamed("rate_date", "transaction_date_key"),
         ["currency_code", "transaction_date_key"],
@@ -303,17 +308,19 @@ def enrich_transactions(
         "transaction_timestamp",
         "mcc",
         "description",
+        *carry,
     )
 
 
-def fact_with_context(wh: Warehouse) -> DataFrame:
+def fact_with_context(wh: Warehouse, carry: Sequence[str] = ()) -> DataFrame:
     """The default fact with a few natural columns kept for reports (account_id,
-    transaction_timestamp, mcc, description)."""
+    transaction_timestamp, mcc, description), and ``carry`` from the matched version."""
     return enrich_transactions(
         staging.latest_transactions(wh.raw("raw_transactions")),
         staging.stg_accounts(wh.raw("raw_accounts")),
         customer_versions(wh.raw("raw_customers")),
         daily_rates(staging.stg_currency_rates(wh.raw("raw_rates"))),
+        carry=carry,
     )
 
 
@@ -322,26 +329,26 @@ def fact_transactions(wh: Warehouse) -> DataFrame:
     return fact_with_context(wh).select(*FACT_COLUMNS)
 
 
-def fact_transactions_compat(wh: Warehouse) -> DataFrame:
-    """The fact joined with the legacy joins: every staged row, history
-    matched on load time, types joined on the type alone, merchants on the code alone
-    and every rate row of the day, one output row per combination."""
+def compat_matches(wh: Warehouse) -> DataFrame:
+    """Every staged transaction row, classified, with each legacy version of its owner that
+    is valid at its time."""
     stg_tx = classify(staging.stg_transactions(wh.raw("raw_transactions")))
     stg_tx = stg_tx.where(F.col("transaction_timestamp").isNotNull()).withColumn(
         "transaction_date_key", utc_date(F.col("transaction_timestamp"))
     )
-    accounts = staging.stg_accounts(wh.raw("raw_accounts")).select(
-        "account_id", F.col("customer_id").alias("owner_id")
-    )
-    versions = dim_customer_compat(wh.raw("raw_customers")).select(
-        F.col("customer_id").alias("owner_id"), "customer_key", "valid_from", "valid_to",
-        F.lit(False).alias("is_first"),
-    )
-    pairs = accounts.join(versions, "owner_id")
-    matched = point_in_time_join(
+    versions = dim_customer_compat(wh.raw("raw_customers")).withColumn("is_first", F.lit(False))
+    pairs = owner_versions(staging.stg_accounts(wh.raw("raw_accounts")), versions)
+    return point_in_time_join(
         stg_tx, pairs, "account_id", "account_id", "transaction_timestamp", open_past=False
     ).select("f.*", "v.customer_key")
-    types = dim_transaction_type(stg_tx, compat=True).select(
+
+
+def fact_transactions_compat(wh: Warehouse) -> DataFrame:
+    """The fact joined with the legacy joins: every staged row, history
+    matched on load time, types joined on the type alone, merchants on the code alone
+    and every rate row of the day, one output row per combination."""
+    matched = compat_matches(wh)
+    types = dim_transaction_type(staging.stg_transactions(wh.raw("raw_transactions")), compat=True).select(
         "transaction_type", "transaction_type_key"
     )
     merchants = dim_merchant_compat(

@@ -92,23 +92,16 @@ def trace_transaction_mart(wh: Warehouse, ids: Ids, current_only: bool = False)
     ``current_only`` keeps only rows whose matched version is still current, as the
     legacy lookup did (which hides transactions of customers who changed later).
     """
-    raw = only_ids(wh.raw("raw_transactions"), ids, "transaction_id")
-    versions = mart.customer_versions(wh.raw("raw_customers"))
     fact = mart.enrich_transactions(
-        staging.latest_transactions(raw),
+        staging.latest_transactions(only_ids(wh.raw("raw_transactions"), ids, "transaction_id")),
         staging.stg_accounts(wh.raw("raw_accounts")),
-        versions,
+        mart.customer_versions(wh.raw("raw_customers")),
         mart.daily_rates(staging.stg_currency_rates(wh.raw("raw_rates"))),
+        carry=["first_name", "is_current"],
     )
-    names = versions.select("customer_key", "first_name", "is_current")
-    if current_only:
-        names = names.where("is_current")
-    return (
-        fact.join(names, "customer_key")
-        .select(
-            "transaction_id", "transaction_amount", "currency_code", "transaction_amount_uah",
-            "first_name", F.date_format("transaction_date_key", "MMMM").alias("month_name"),
-        )
+    return (fact.where("is_current") if current_only else fact).select(
+        "transaction_id", "transaction_amount", "currency_code", "transaction_amount_uah",
+        "first_name", F.date_format("transaction_date_key", "MMMM").alias("month_name"),
     )
 
 

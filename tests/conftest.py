@@ -12,6 +12,9 @@ from collections import Counter
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from ledgerwise.schemas import RAW_SCHEMAS
 
 RAW_TABLES = [
     "raw_customers", "raw_accounts", "raw_transactions", "raw_app_events", "raw_rates", "raw_mcc_codes",
@@ -54,6 +57,13 @@ def odd(data_root) -> str:
     return path
 
 
+def raw_rows(spark, table: str, *rows: dict):
+    """A raw table of the given rows; columns that a row doesn't name are NULL. Values are text."""
+    names = RAW_SCHEMAS[table].fieldNames()
+    text = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], ", ".join(f"{n} string" for n in names))
+    return text.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS[table]])
+
+
 def normalise(v):
     if v is None:
         return None
