@@ -11,21 +11,29 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.schemas import RAW_SCHEMAS
 from ledgerwise.session import configure, scratch_dir
 
 
+def landed_by(until: Mapping[str, object]) -> Column:
+    """Whether a raw row landed by its source system's instant in ``until``."""
+    source = F.coalesce(F.col("_source_system"), F.lit(""))
+    by_source = [(source == name) & (F.col("_ingested_at") <= F.lit(instant)) for name, instant in until.items()]
+    return reduce(Column.__or__, by_source, F.lit(False))
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, raw_dir: str, root: str | None = None, catalog: bool = False):
         self.spark = configure(spark)
         self.raw_dir = raw_dir.rstrip("/")
         self.root = (root or scratch_dir(spark, "warehouse")).rstrip("/")
         self.catalog = catalog
-        self.until: Mapping[str, object] = {}
+        self.until: Mapping[str, Mapping[str, object]] | None = None
 
     # raw layer -----------------------------------------------------------------
     def raw_path(self, name: str) -> str:
@@ -34,11 +42,11 @@ class Warehouse:
     def raw(self, name: str) -> DataFrame:
         """A raw table read with its fixed schema (no inference)."""
         rows = self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.raw_path(name))
-        until = self.until.get(name)
-        return rows if until is None else rows.where(F.col("_ingested_at") <= F.lit(until))
+        return rows if self.until is None else rows.where(landed_by(self.until.get(name, {})))
 
-    def as_of(self, until: Mapping[str, object]) -> Warehouse:
-        """The same warehouse, whose raw tables end at the given load instants (by table)."""
+    def as_of(self, until: Mapping[str, Mapping[str, object]]) -> Warehouse:
+        """The same warehouse, whose raw tables end at the given load instants (by table and
+        source system). Tables and source systems that aren't named have no rows."""
         view = copy.copy(self)
         view.until = until
         return view
