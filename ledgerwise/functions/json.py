@@ -71,13 +71,16 @@ def with_document(df, text: str, name: str = "_doc"):
     """``df`` plus the parsed variant of its ``text`` column, for reading many fields.
 
     Parsing is the expensive step, and the optimizer would otherwise copy it into every
-    filter that later reads a field (filters are pushed below projections by
-    substituting their expressions). Guarding the parse with the partition id, which is
-    not deterministic, keeps such filters above it: each document is parsed once per
-    row. Filters on the raw columns belong before this step.
+    filter and field that later reads the document (it merges projections by substituting
+    their expressions). Guarding both steps, the parse and taking the document out of it, with
+    the partition id, which is not deterministic, keeps readers above them: each document is
+    parsed and extracted once per row. Filters on the raw columns belong before this step.
     """
-    marked = df.withColumn(name, F.when(F.spark_partition_id() >= 0, _marked(F.col(text))))
-    return marked.withColumn(name, _whole(F.col(name), F.col(text)))
+    def once(value: Column) -> Column:
+        return F.when(F.spark_partition_id() >= 0, value)
+
+    marked = df.withColumn(name, once(_marked(F.col(text))))
+    return marked.withColumn(name, once(_whole(F.col(name), F.col(text))))
 
 
 def is_object_doc(text: Column, doc: Column) -> Column:

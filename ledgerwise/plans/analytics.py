@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwise.functions import json as J
 from ledgerwise.functions.money import exact_product
 from ledgerwise.functions.parsing import month_start, utc_date
 from ledgerwise.functions.rules import merchant_name
@@ -417,15 +418,13 @@ def device_adoption(stg_app_events: DataFrame) -> DataFrame:
 
 def cashback_category_selections(stg_app_events: DataFrame) -> DataFrame:
     """Each customer's latest cashback choice per month, one row per chosen category."""
-    from ledgerwise.functions import json as J
-
-    details = J.parse(F.col("details_payload"))
-    month = J.scalar_text(J.field(details, "$.month"))
-    chosen = stg_app_events.where(
+    month = J.scalar_text(J.field(F.col("_doc"), "$.month"))
+    selections = stg_app_events.where(
         (F.col("event_type") == "cashback_selection_updated")
         & F.col("customer_id").isNotNull()
         & F.col("event_timestamp").isNotNull()
-    ).select(
+    )
+    chosen = J.with_document(selections, "details_payload").select(
         "customer_id",
         month.alias("month"),
         "event_timestamp",
@@ -435,8 +434,8 @@ def cashback_category_selections(stg_app_events: DataFrame) -> DataFrame:
     latest = latest_per_key(
         chosen, ["customer_id", "month"], ["event_timestamp", "event_id", "details_payload"]
     )
-    cats = F.try_variant_get(J.parse(F.col("details_payload")), "$.selectedCategories", "array<variant>")
-    elems = latest.select(
+    cats = F.try_variant_get("_doc", "$.selectedCategories", "array<variant>")
+    elems = J.with_document(latest, "details_payload").select(
         "customer_id", "month", F.col("event_timestamp").alias("selected_at"),
         F.explode(cats).alias("_cat"),
     )

@@ -147,11 +147,11 @@ def rate_date_mismatch_report(stg_currency_rates: DataFrame) -> DataFrame:
 
 def detail_fields(stg_app_events: DataFrame) -> DataFrame:
     """One row per (event row, top-level key of its details object)."""
-    details = J.parse(F.col("details_payload"))
-    fields = F.try_variant_get(details, "$", "map<string,variant>")
-    return stg_app_events.where(
+    objects = stg_app_events.where(
         F.col("details_payload").isNotNull() & F.col("details_payload").startswith("{")
-    ).select(
+    )
+    fields = F.try_variant_get("_doc", "$", "map<string,variant>")
+    return J.with_document(objects, "details_payload").select(
         "event_id",
         "event_type",
         "event_timestamp",
@@ -185,20 +185,10 @@ def flatten_event_details(stg_app_events: DataFrame) -> DataFrame:
 def quarantine_raw_rows(wh: Warehouse) -> DataFrame:
     """Every landed value that staging cannot type, with its table, record and reason."""
 
-    def check(df, table, reason, value, record_id, parsed_ok):
-        return df.where(value.isNotNull() & ~F.coalesce(parsed_ok, F.lit(False))).select(
-            F.lit(table).alias("source_table"),
-            F.lit(reason).alias("reason"),
-            record_id.cast("string").alias("record_id"),
-            value.alias("bad_value"),
-            "_ingested_at",
-        )
-
+    check = staging.rejected
     cust = wh.raw("raw_customers")
     acc = wh.raw("raw_accounts")
     tx = wh.raw("raw_transactions")
-    ev = wh.raw("raw_app_events")
-    rates = wh.raw("raw_rates")
     parts = [
         check(cust, "raw_customers", "bad_registration_date", F.col("registration_date"), F.col("id"),
               parse_ymd(F.col("registration_date")).isNotNull()),
@@ -211,10 +201,8 @@ def quarantine_raw_rows(wh: Warehouse) -> DataFrame:
         check(tx, "raw_transactions", "bad_transaction_date", F.col("transaction_date"),
               F.col("transaction_id"),
               parse_instant(F.col("transaction_date"), ISO_INSTANT_MICROS).isNotNull()),
-        check(ev, "raw_app_events", "malformed_payload", F.col("event_payload"), F.col("event_payload"),
-              J.is_object_text(F.col("event_payload"))),
-        check(rates, "raw_rates", "bad_rates_payload", F.col("rates_payload"),
-              F.date_format("_request_date", "yyyy-MM-dd"), J.is_array_text(F.col("rates_payload"))),
+        staging.rejected_events(wh.raw("raw_app_events")),
+        staging.rejected_rates(wh.raw("raw_rates")),
     ]
     out = parts[0]
     for p in parts[1:]:

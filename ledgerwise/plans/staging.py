@@ -218,8 +218,45 @@ def build_staging_table(wh: Warehouse, name: str) -> DataFrame:
     return builder(wh.raw(source))
 
 
+def rejected(raw: DataFrame, table: str, reason: str, value: Column, record_id: Column, accepted: Column) -> DataFrame:
+    """The landed values of a raw table that staging can't read, for review."""
+    return raw.where(value.isNotNull() & ~F.coalesce(accepted, F.lit(False))).select(
+        F.lit(table).alias("source_table"),
+        F.lit(reason).alias("reason"),
+        record_id.cast("string").alias("record_id"),
+        value.alias("bad_value"),
+        "_ingested_at",
+    )
+
+
+def rejected_events(raw_app_events: DataFrame) -> DataFrame:
+    """Events whose payload isn't a JSON object."""
+    text, doc = F.col("event_payload"), F.col("_doc")
+    docs = J.with_document(raw_app_events, "event_payload")
+    return rejected(docs, "raw_app_events", "malformed_payload", text, text, J.is_object_doc(text, doc))
+
+
+def rejected_rates(raw_rates: DataFrame) -> DataFrame:
+    """Rate responses that aren't a JSON array."""
+    text, doc = F.col("rates_payload"), F.col("_doc")
+    docs = J.with_document(raw_rates, "rates_payload")
+    day = F.date_format("_request_date", "yyyy-MM-dd")
+    return rejected(docs, "raw_rates", "bad_rates_payload", text, day, J.is_array_doc(text, doc))
+
+
+#: Staging tables that leave rows out, what they leave out, and the table that keeps it.
+REJECTS = {
+    "stg_app_events": (rejected_events, "quarantine_app_events"),
+    "stg_currency_rates": (rejected_rates, "quarantine_currency_rates"),
+}
+
+
 def write_staging_table(wh: Warehouse, name: str) -> DataFrame:
-    """Replace one staging table whole and return the stored rows."""
+    """Replace one staging table whole, and the quarantine of the payloads it can't read.
+    Returns the stored rows."""
+    if name in REJECTS:
+        find, quarantine = REJECTS[name]
+        wh.replace(find(wh.raw(STAGING_BUILDERS[name][0])), "staging", quarantine)
     return wh.replace(build_staging_table(wh, name), "staging", name)
 
 
