@@ -14,6 +14,12 @@ FRAMES = [
     "<main>{}</main>", "<div id='post' class='entry-content'>{}</div>", "{}", "<div><div>{}</div></div>",
     "<section class='story'>{}</section>", "<main role='main'><div class='article-body'>{}</div></main>",
 ]
+#: Around whole pages: words of the page's state, columns and forms, which tell nothing about the text.
+PAGES = [
+    "{}", "{}", "<html class='js no-cookie-notice'><body class='single has-sidebar comments-open'>{}</body></html>",
+    "<body class='right-sidebar with-ads'>{}</body>", "<body><form id='form1' class='search'>{}</form></body>",
+    "<body><div id='page' class='site has-footer'>{}</div></body>", "<body class='menu-open'><div class='wrapper'>{}</div></body>",
+]
 #: Parts of an article.
 ARTICLE = [
     "<h1>{}</h1>", "<h2>{}</h2>", "<p>{}</p>", "<p>{}</p>", "<p>{}</p>", "<p><b>{}</b></p>", "<blockquote>{}</blockquote>",
@@ -28,6 +34,8 @@ REST = [
     "<header><h1>{}</h1><p>{}</p></header>", "<div class='site-header'><div>{}</div></div>", "<div id='header'><p>{}</p></div>",
     "<footer><p>&copy; {}</p></footer>", "<footer>&copy; {} &middot; {}</footer>", "<div class='footer'>{}</div>", "<div id='footer'><p>{}</p></div>",
     "<aside><h3>{}</h3><p>{}</p></aside>", "<div class='sidebar'><p>{}</p></div>", "<div id='sidebar'><ul><li><a href='/r'>{}</a></li></ul></div>",
+    "<div><h3>{}</h3><ul><li><a href='/r'>{}</a></li><li><a href='/s'>{}</a></li><li><a href='/t'>{}</a></li></ul></div>",
+    "<div class='column secondary'><h4>{}</h4><ul><li><a href='/r'>{}</a></li><li><a href='/s'>{}</a></li></ul></div>",
     "<div class='related'><h3>{}</h3><a href='/r'>{}</a></div>", "<div class='widget'><p>{}</p></div>",
     "<div class='cookie-notice'><p>{}</p><button>{}</button></div>", "<div id='cookie-banner'>{}</div>", "<div class='notice consent'>{}</div>",
     "<div class='alert'>{}</div>", "<div role='dialog' class='modal'><p>{}</p></div>", "<div class='gdpr popup'><p>{}</p></div>",
@@ -56,8 +64,12 @@ def labelled_page(seed: int) -> list[tuple[str, bool]]:
     def some(parts: list[str], most: int, label: bool) -> list[tuple[str, bool]]:
         return [part(rng.choice(parts), label) for _ in range(rng.randint(0, most))]
 
-    before, after = rng.choice(FRAMES).split("{}")
+    frame = rng.choice(FRAMES)
+    before, after = frame.split("{}")
     body = [part(rng.choice(ARTICLE), True) for _ in range(rng.randint(1, 9))]
     if rng.random() < 0.4:  # adverts and comments also stand inside articles
         body.insert(rng.randint(0, len(body)), part(rng.choice(REST), False))
-    return [*some(REST, 4, False), (before, True), *body, (after, True), *some(REST, 5, False)]
+    if frame.startswith(("<article", "<main>")) and rng.random() < 0.3:
+        body.insert(0, part("<header><h1>{}</h1><p>{}</p></header>", True))
+    opened, closed = rng.choice(PAGES).split("{}")
+    return [(opened, False), *some(REST, 4, False), (before, True), *body, (after, True), *some(REST, 5, False), (closed, False)]

@@ -41,7 +41,12 @@ _LEAVES_SVG = frozenset(
 _EMBEDS = frozenset("foreignobject desc title".split())
 #: These end an open element of the same kind.
 _SELF_CLOSING = frozenset("p li td th tr dt dd option".split())
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"<]*+"|'[^'<]*+'|[^>])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S)
+#: Quotes count right after an equals sign only. What they hold is no markup; a quote that never ends
+#: counts as a letter.
+_TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]*+=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+[^>]*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""",
+    re.S,
+)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
@@ -63,13 +68,35 @@ def _svg_end(page: str, at: int) -> int:
     return len(page)
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
+#: An element with at least this share of a page's text is a frame.
+FRAME_SHARE = 0.9
+
+
+def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """(ancestors with their class and id words, text, characters inside links) of each leaf
-    block in page order. Unclosed elements end where HTML ends them or with their parent."""
-    path: list[str] = []
+    block in page order. Unclosed elements end where HTML ends them or with their parent.
+
+    Frames, marked with ``^``, are elements around (nearly) the whole page or around an ``article``
+    or ``main`` element. Their words tell about the page's state or columns (``has-sidebar``), not
+    about the text in them."""
+    elements: list[str] = []  # every element's tag and words
+    sizes: list[int] = []  # the characters in it
+    frames: set[int] = set()
+    found: list[tuple[tuple[int, ...], str, int]] = []
+    path: list[int] = []
     parts: list[str] = []
     linked = at = 0
     in_link = False
+
+    def end_block() -> None:
+        nonlocal parts, linked
+        joined = " ".join("".join(parts).split())
+        if joined:
+            found.append((tuple(path), joined, linked))
+            for e in path:
+                sizes[e] += len(joined)
+        parts, linked = [], 0
+
     while True:
         m = _TAG.search(page, at)
         text = page[at: m.start() if m else len(page)]
@@ -94,46 +121,63 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         elif tag == "br":
             parts.append(" ")
         elif tag in _BLOCKS:
-            joined = " ".join("".join(parts).split())
-            if joined:
-                yield tuple(path), joined, linked
-            parts, linked = [], 0
-            same = next((i for i in range(len(path) - 1, -1, -1) if path[i].split(" ", 1)[0] == tag), None)
+            end_block()
+            tags = [elements[e].split(" ", 1)[0] for e in path]
+            same = next((i for i in range(len(path) - 1, -1, -1) if tags[i] == tag), None)
             if closing:
                 if same is not None:
                     del path[same:]
             elif tag not in _VOID:
-                if tag in _SELF_CLOSING and same is not None and not any(
-                    p.split(" ", 1)[0] in ("ul", "ol", "table", "dl") for p in path[same + 1:]
-                ):
+                if tag in _SELF_CLOSING and same is not None and not any(t in ("ul", "ol", "table", "dl") for t in tags[same + 1:]):
                     del path[same:]
+                if tag in ("article", "main"):
+                    frames.update(path)
+                elif tag in ("html", "body"):
+                    frames.add(len(elements))
                 names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[3])) if m[3] else ""
-                path.append(f"{tag} {names.lower()}" if names else tag)
-    joined = " ".join("".join(parts).split())
-    if joined:
-        yield tuple(path), joined, linked
+                path.append(len(elements))
+                elements.append(f"{tag} {names.lower()}" if names else tag)
+                sizes.append(0)
+    end_block()
+    least = FRAME_SHARE * sum(len(text) for _, text, _ in found)
+    steps = [f"^{e}" if i in frames or sizes[i] >= least else e for i, e in enumerate(elements)]
+    return [(tuple(steps[e] for e in path), text, linked) for path, text, linked in found]
 
 
 @lru_cache(maxsize=50_000)
 def _path_features(path: tuple[str, ...]) -> tuple[str, ...]:
-    found = {f"own:{path[-1].split(' ', 1)[0]}" if path else "own:"}
+    found = {f"own:{path[-1].lstrip('^').split(' ', 1)[0]}" if path else "own:"}
+    in_article = False
     for step in path:
-        tag, _, names = step.partition(" ")
-        found.add(f"in:{tag}")
-        found.update(f"name:{w}" for w in re.findall(r"[a-z]+", names))
-    return tuple(sorted(found - {"in:html", "in:body", "in:div"}))
+        tag, _, names = step.lstrip("^").partition(" ")
+        if tag in ("article", "main"):
+            in_article = True
+        elif step.startswith("^"):
+            continue
+        # An article's own header isn't the site's.
+        found.add(f"inner:{tag}" if in_article and tag == "header" else f"in:{tag}")
+        if not step.startswith("^"):
+            found.update(f"name:{w}" for w in re.findall(r"[a-z]+", names))
+    return tuple(sorted(found - {"in:div"}))
 
 
-def _text_features(text: str, linked: int) -> tuple[str, ...]:
+def _text_features(text: str, linked: int, links_follow: bool) -> tuple[str, ...]:
     n = text.count(" ") + 1
+    short = n < 6 and text[-1] not in ".!?…"
     return (
         "words:" + ("1" if n < 2 else "few" if n < 6 else "some" if n < 25 else "many"),
         "linked:" + ("all" if linked >= 0.8 * len(text) else "part" if linked else "none"),
         "stop" if text[-1] in ".!?…" else "open",
         "copyright" if "©" in text else "bias",
+        "heads links" if short and links_follow else "heads text",
     )
 
 
+def _links_follow(chain: list[tuple[tuple[str, ...], str, int]]) -> list[bool]:
+    """Whether the block after each one is all link."""
+    return [linked >= 0.8 * len(text) for _, text, linked in chain[1:]] + [False]
+
+
 class BlockModel:
     """Weights of the two labels' difference for each feature, and for each pair of
     neighbouring labels (0 rest, 1 article)."""
@@ -141,13 +185,13 @@ class BlockModel:
     def __init__(self, weights: dict[str, float], pairs: list[list[float]]):
         self.weights, self.pairs, self.by_path = weights, pairs, {}
 
-    def score(self, path: tuple[str, ...], text: str, linked: int) -> float:
+    def score(self, path: tuple[str, ...], text: str, linked: int, links_follow: bool) -> float:
         known = self.by_path.get(path)
         if known is None:
             if len(self.by_path) > 50_000:
                 self.by_path.clear()
             known = self.by_path[path] = sum(self.weights.get(f, 0.0) for f in _path_features(path))
-        return known + sum(self.weights.get(f, 0.0) for f in _text_features(text, linked))
+        return known + sum(self.weights.get(f, 0.0) for f in _text_features(text, linked, links_follow))
 
     def labels(self, scores: list[float]) -> list[int]:
         """The most likely labels of a chain of blocks (Viterbi)."""
@@ -169,11 +213,11 @@ def train(pages: int = TRAINING_PAGES, steps: int = 150) -> BlockModel:
         parts = labelled_page(seed)
         # A mark in front of each part tells which label its blocks have.
         marked = "".join(re.sub(r">(?=[^<\s])", f">\x01{int(label)}", markup) for markup, label in parts)
-        chain = []
-        for path, text, linked in blocks(marked):
+        chain, found = [], blocks(marked)
+        for (path, text, linked), follow in zip(found, _links_follow(found)):
             label = int(text[text.index("\x01") + 1])
             text = re.sub("\x01.", "", text)
-            chain.append(((*_path_features(path), *_text_features(text, linked)), label))
+            chain.append(((*_path_features(path), *_text_features(text, linked, follow)), label))
         chains.append(chain)
     index: dict[str, int] = {}
     longest = max(map(len, chains))
@@ -215,10 +259,10 @@ def train(pages: int = TRAINING_PAGES, steps: int = 150) -> BlockModel:
 
 def article_text(page: str | None, model: BlockModel) -> str:
     """The article's blocks joined by empty lines; '' for null, empty and textless pages."""
-    found = list(blocks(page or ""))
+    found = blocks(page or "")
     if not found:
         return ""
-    labels = model.labels([model.score(*block) for block in found])
+    labels = model.labels([model.score(*block, follow) for block, follow in zip(found, _links_follow(found))])
     return "\n\n".join(text for (_, text, _), label in zip(found, labels) if label)
 
 

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from bisect import bisect_right
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -146,6 +148,27 @@ def normalise(text: str, least: int = _LONG_RUN) -> tuple[str, list[tuple[int, i
     return "".join(out), origin
 
 
+class _Spans:
+    """Spans that don't overlap others of their kind, to be looked up by place."""
+
+    def __init__(self, spans: Iterable[tuple[int, int, int]]):
+        self.of: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for start, kind, end in sorted(spans):
+            self.of[kind].append((start, end))
+
+    def around(self, start: int, kind: int, end: int) -> bool:
+        """Whether one of the kind contains this span."""
+        at = bisect_right(self.of[kind], start, key=itemgetter(0)) - 1
+        return at >= 0 and self.of[kind][at][1] >= end
+
+    def inside(self, start: int, kind: int, end: int) -> Iterator[tuple[int, int]]:
+        """Those of the kind that this span contains."""
+        for at in range(bisect_left(self.of[kind], start, key=itemgetter(0)), len(self.of[kind])):
+            if self.of[kind][at][1] > end:
+                return
+            yield self.of[kind][at]
+
+
 def disguised_identifiers(text: str) -> list[tuple[int, int, int]]:
     """Like :func:`plain_identifiers`, for the text without its disguises.
 
@@ -156,14 +179,13 @@ def disguised_identifiers(text: str) -> list[tuple[int, int, int]]:
     for least in (_LONG_RUN, 1) if _SHORT_RUN.search(text) else (_LONG_RUN,):
         plain, origin = normalise(text, least)
         starts = [o[0] for o in origin]
-        spans = set()
+        spans, known = set(), _Spans(found)
         for start, kind, end in plain_identifiers(plain):
             first, last = origin[bisect_right(starts, start) - 1], origin[bisect_right(starts, end - 1) - 1]
             start = first[1] + (start - first[0] if first[3] else 0)
             end = last[1] + end - last[0] if last[3] else last[2]
             if not any(
-                k == kind and start <= a and b <= end and len(_SHORT_RUN.findall(f"{text[start:a]} {text[b:end]}")) < 2
-                for a, k, b in found
+                len(_SHORT_RUN.findall(f"{text[start:a]} {text[b:end]}")) < 2 for a, b in known.inside(start, kind, end)
             ):
                 spans.add((start, kind, end))
         found |= spans
@@ -178,8 +200,9 @@ def identifiers(text: str | None, disguised: bool = True) -> list[dict]:
     plain = plain_identifiers(text)
     found = dict.fromkeys(plain, True)
     if disguised:
+        known = _Spans(plain)
         for start, kind, end in disguised_identifiers(text):
-            if not any(k == kind and a <= start and end <= b for a, k, b in plain):
+            if not known.around(start, kind, end):
                 found.setdefault((start, kind, end), False)
     return [{"kind": KINDS[k], "start": a, "end": b, "plain": found[a, k, b]} for a, k, b in sorted(found)]
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -49,7 +50,6 @@ class BatchTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True
         self.tokenize = self.library.model.tokenize
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
@@ -61,6 +61,9 @@ class BatchTokenizer:
             and not rest[0]["add_prefix_space"] and not rest[0]["use_regex"]
             and spec.get("post_processor") is None
         )
+        # Special tokens that stand in a text are one id each, which only the library tells.
+        special = [re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
+        self.not_by_piece = "|".join([_OTHER, *(f"(?i:{t})" for t in special)])
         if self.by_piece:
             self.letters = _byte_letters()
             self.known: dict[str, bytes] = {"": b""}
@@ -104,7 +107,7 @@ class BatchTokenizer:
         if not self.by_piece:
             ids, lengths = self._by_text(texts)
             return ids, np.concatenate([[0], np.cumsum(lengths)])
-        other = pc.match_substring_regex(texts, _OTHER).to_numpy(zero_copy_only=False)
+        other = pc.match_substring_regex(texts, self.not_by_piece).to_numpy(zero_copy_only=False)
         if not other.any():
             ids, lengths = self._by_piece(texts)
             return ids, np.concatenate([[0], np.cumsum(lengths)])

@@ -58,7 +58,7 @@ def vocabulary():
 def test_batch_ids_equal_the_librarys(vocabulary):
     rng = random.Random(3)
     letters = [chr(c) for c in [*range(9, 14), *range(32, 127), *range(0xA0, 0x250), 0x2019, 0x4E2D]] + list("''tsrevmld") * 5
-    texts = ["".join(rng.choices(letters, k=rng.randint(0, 40))) for _ in range(3000)] + [None, "", "<|endoftext|>"]
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 40))) for _ in range(3000)] + [None, "", "<|endoftext|>", "hello <|endoftext|> world"]
     one = tokenizing.BatchTokenizer(vocabulary)
     ids, ends = one.encode(pa.array(texts))
     want = [one.library.encode(t or "", add_special_tokens=False).ids for t in texts]
