@@ -20,21 +20,25 @@ from ledgerwise.llm.tokenizing import default_vocabulary
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that are in no language: those without text or without letters.
+    """Drop the documents that are in no language, those without text or without letters, and fill
+    in the language of those that have none. A known language stays as it is.
 
     Without any label to learn from, texts with letters are of unknown language and stay."""
     prepare(spark)
+    labelled = docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None).cast("string"))
+    identified = predict(labelled, train(labelled), labelled.columns)
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    identified = predict(docs, train(docs), docs.columns)
-    return identified.where((F.col("lang_pred") != "und") | has_letter).select(docs.columns)
+    known = F.coalesce("lang", F.when(F.col("lang_pred") != "und", F.col("lang_pred")))
+    return identified.where((F.col("lang_pred") != "und") | has_letter).withColumn("lang", known).select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take lines that many documents share out of all but one of them."""
     prepare(spark)
-    return drop_repeated_lines(docs).withColumn(
-        "n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)
-    ).select(docs.columns)
+    kept = drop_repeated_lines(docs)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
