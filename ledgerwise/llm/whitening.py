@@ -162,11 +162,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024).cast("long") + 100_000)
     rows, model = whiten(usable.select("vec_id", steps.alias("x")), "x", 8)
     rows = stored(rows, "whitened")
-    sums = F.array(*[F.lit(s).cast("decimal(19,0)") for s in model.sums])
-    apart = F.zip_with("x", sums, lambda x, s: (x.cast("decimal(19,0)") * F.lit(model.rows) - s).cast("decimal(19,0)"))
-    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda a, d: (a + d * d).cast("decimal(38,0)"))
+    sums = F.array(*[F.lit(s) for s in model.sums]).cast("array<long>")
+    apart = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.rows)), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda a, d: F.try_add(a, F.try_multiply(d, d)))
     shares = F.array(*[F.lit(float(s)) for s in model.shares]).cast("array<double>")
-    return rows.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+    return rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id",
         (F.col("at") + 1).alias("component"),
         F.lit(model.rows).cast("long").alias("n"),
