@@ -3,8 +3,7 @@
 A version opens when a tracked attribute differs (NULL equal to NULL) from the
 previous kept image of the same key; it stays valid on the half-open interval
 [valid_from, valid_to) until the next version opens. Previous and next images come
-from ``operators.scan.neighbours``: a window per key, or for a key with very many
-images a range-partitioned scan that spreads it over balanced tasks.
+from ``operators.scan.neighbours``, which handles a key with very many images day by day.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.operators.scan import HOT_KEY_ROWS, has_hot_key, neighbours
+from ledgerwise.operators.scan import neighbours
 
 
 def change_points(
@@ -23,24 +22,21 @@ def change_points(
     order: Sequence[str],
     tracked: Sequence[Column],
     valid_from: str = "valid_from",
-    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Keep the images whose tracked values differ from the previous image's, and close
     each kept image's interval at the next kept image.
 
     ``images`` is ordered per key by ``order`` (a total order within a key); the first
     column of ``order`` is the version start. Adds ``valid_from``, ``valid_to``,
-    ``is_current`` and ``is_first`` (the key's earliest version). A key with more than
-    ``hot_key_rows`` images is spread over range partitions (see ``neighbours``).
+    ``is_current`` and ``is_first`` (the key's earliest version).
     """
     start = order[0]
-    spread = has_hot_key(images, key, hot_key_rows)
     stated = images.withColumn("_state", F.struct(*tracked))
-    compared = neighbours(stated, key, order, ["_state"], spread=spread)
+    compared = neighbours(stated, key, order, ["_state"])
     kept = compared.where(
         F.col("_prev__state").isNull() | ~F.col("_state").eqNullSafe(F.col("_prev__state"))
     ).drop("_state", "_prev__state", "_next__state")
-    closed = neighbours(kept.withColumn("_start", F.col(start)), key, order, ["_start"], spread=spread)
+    closed = neighbours(kept.withColumn("_start", F.col(start)), key, order, ["_start"])
     return (
         closed.withColumn(valid_from, F.col(start))
         .withColumn("valid_to", F.col("_next__start"))

@@ -1,16 +1,14 @@
-"""Ordered scans (running totals) that stay balanced when one key is huge.
+"""Ordered scans (running totals, neighbouring rows) that stay balanced when one key is huge.
 
-A plain ``sum().over(partitionBy(key).orderBy(...))`` sends every row of a key to one
-task; a business account that owns a third of all transactions would then be one task
-over a third of the data. Instead the rows are range-partitioned on (key, order), so
-a hot key is spread over many equally sized partitions. Each partition computes its
-local running total, a tiny table of per-(partition, key) totals gives each partition
-the sum of the key's rows in earlier partitions, and the two are added.
+A plain window per key sends every row of a key to one task; a business account that owns a third
+of all transactions would then be one task over a third of the data. Here the first ordering column
+is a timestamp, and each day of a key is a window of its own. What has to cross from one day to the
+next takes a row or two for each of the key's days.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,147 +16,52 @@ from pyspark.sql import functions as F
 from ledgerwise.session import checkpoint_root
 
 
-def running_sum(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    value: str,
-    out: str,
-    partitions: int | None = None,
-    checkpoint_root: str | None = None,
-    hot_key_rows: int | None = None,
-    spread: bool | None = None,
-) -> DataFrame:
-    """Adds ``out``: the sum of ``value`` over this row and all earlier rows of its key
-    in ``order`` (which must be a total order within a key). NULL values add nothing;
-    the total is 0 until the first non-NULL value.
-
-    With ``hot_key_rows`` set, a plain window per key is used while no key has more rows
-    than that; otherwise (and by default) the range-partitioned scan. ``spread`` forces
-    the choice when the caller has already checked the keys."""
-    spark = df.sparkSession
-    value_type = dict(df.dtypes)[value]
-    zero = F.lit(0).cast(value_type)
-    if spread is None:
-        spread = hot_key_rows is None or largest_group(df, key) > hot_key_rows
-    if not spread:
-        w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order]).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        return df.withColumn(out, F.sum(F.coalesce(F.col(value), zero)).over(w).cast(value_type))
-    _ensure_checkpoint_dir(spark, checkpoint_root)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
-        .withColumn("_part", F.spark_partition_id())
-        # Materialised once, so the range boundaries (sampled) and each row's partition
-        # are the same for both uses below, and recomputation after a lost executor
-        # reads the checkpoint instead of re-sampling.
-        .checkpoint(eager=True)
-    )
-    v = F.coalesce(F.col(value), zero)
-    local_w = (
-        Window.partitionBy("_part", key)
-        .orderBy(*[F.col(c) for c in order])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = ranged.withColumn("_local", F.sum(v).over(local_w))
-    totals = ranged.groupBy("_part", key).agg(F.sum(v).alias("_part_total"))
-    before_w = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_part", key, F.coalesce(F.sum("_part_total").over(before_w), zero).alias("_offset")
-    )
-    return (
-        local.join(offsets, ["_part", key])
-        .withColumn(out, (F.col("_local") + F.col("_offset")).cast(value_type))
-        .drop("_part", "_local", "_offset")
-    )
-
-
-def _ensure_checkpoint_dir(spark, root: str | None) -> None:
-    if root:
-        spark.sparkContext.setCheckpointDir(root)
-    else:
-        checkpoint_root(spark)
-
-
-# Neighbouring rows --------------------------------------------------------------------
-
-# A key with more rows than this is spread over range partitions instead of being
-# handled by one window task.
-HOT_KEY_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, key: str) -> int:
-    """Row count of the largest key (a map-side-combined count over the key column
-    alone; one small job)."""
-    top = df.select(key).groupBy(key).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
-
-
-def has_hot_key(df: DataFrame, key: str, hot_key_rows: int | None = HOT_KEY_ROWS) -> bool:
-    """True when some key has more than ``hot_key_rows`` rows (always, for None)."""
-    return hot_key_rows is None or largest_group(df, key) > hot_key_rows
-
-
-def neighbours(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    cols: Sequence[str],
-    hot_key_rows: int | None = HOT_KEY_ROWS,
-    partitions: int | None = None,
-    spread: bool | None = None,
-) -> DataFrame:
-    """Adds ``_prev_<c>`` and ``_next_<c>``: the values of ``c`` in the previous and the
-    next row of the same key, in ascending ``order`` (NULL first; a total order within a
-    key). NULL at a key's first / last row.
-
-    When no key has more than ``hot_key_rows`` rows this is a plain window per key.
-    Otherwise rows are range-partitioned on (key, order) so a hot key spreads over many
-    balanced partitions; neighbours inside a partition come from a window over
-    (partition, key), and the rows at partition edges take theirs from a small table of
-    each (partition, key)'s first and last row. ``spread`` forces the choice when the
-    caller has already checked the keys.
-    """
-    sort = [F.col(c).asc_nulls_first() for c in order]
-    if spread is None:
-        spread = has_hot_key(df, key, hot_key_rows)
-    if not spread:
-        w = Window.partitionBy(key).orderBy(*sort)
-        return df.withColumns(
-            {**{f"_prev_{c}": F.lag(c).over(w) for c in cols}, **{f"_next_{c}": F.lead(c).over(w) for c in cols}}
-        )
-    spark = df.sparkSession
-    _ensure_checkpoint_dir(spark, None)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, F.col(key), *sort)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    w = Window.partitionBy("_part", key).orderBy(*sort)
-    local = ranged.withColumns(
+def running_sums(df: DataFrame, key: str, order: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+    """Adds, for each ``total: value`` of ``sums``, the sum of the value over the key's rows up to this
+    one in ``order``, rows of equal order included.
+
+    NULL values add nothing; the total is 0 until the first other value. Rows without a key have
+    totals of their own, together."""
+    checkpoint_root(df.sparkSession)
+    # A struct equals another also where both hold NULL, so rows without a key or time are joined too.
+    day = F.struct(F.col(key).alias("key"), F.to_date(order[0]).alias("day"))
+    # Materialised, as the rows are read twice below.
+    rows = df.withColumn("_day", day).checkpoint()
+    kinds = dict(df.dtypes)
+    values = {total: F.coalesce(F.col(v), F.lit(0).cast(kinds[v])) for total, v in sums.items()}
+    days = rows.groupBy("_day").agg(*[F.sum(v).alias(f"_{total}") for total, v in values.items()])
+    earlier = Window.partitionBy("_day.key").orderBy("_day.day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select("_day", *[F.sum(f"_{total}").over(earlier).alias(f"_{total}") for total in sums])
+    # The default frame of an ordered window ends with the last row of equal order.
+    in_day = Window.partitionBy("_day").orderBy(*order)
+    within = rows.withColumns({f"_in_{total}": F.sum(v).over(in_day) for total, v in values.items()})
+    added = {
+        total: (F.col(f"_in_{total}") + F.coalesce(f"_{total}", F.lit(0))).cast(kinds[v]) for total, v in sums.items()
+    }
+    return within.join(before, "_day").select(*df.columns, *[value.alias(total) for total, value in added.items()])
+
+
+def neighbours(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Adds ``_prev_<c>`` and ``_next_<c>``: the values of ``c`` in the previous and the next row of the
+    same key, in ascending ``order`` (NULL first; a total order within a key). NULL at a key's first
+    and last row.
+
+    Most rows find both within their day. A day's first and last rows then look once more among
+    those of the key's other days."""
+    row = F.struct(*[F.col(c).alias(c) for c in cols])
+    in_day = Window.partitionBy(key, F.to_date(order[0])).orderBy(*order)
+    local = df.withColumns({"_before": F.lag(row).over(in_day), "_after": F.lead(row).over(in_day)})
+    # Every row that has found both is a window of its own.
+    found = F.when(F.col("_before").isNotNull() & F.col("_after").isNotNull(), F.struct(*order))
+    of_key = Window.partitionBy(key, found).orderBy(*order)
+    whole = local.withColumns(
         {
-            **{f"_lp_{c}": F.lag(c).over(w) for c in cols},
-            **{f"_ln_{c}": F.lead(c).over(w) for c in cols},
-            "_head": F.row_number().over(w) == 1,
-            "_tail": F.lead(F.lit(1)).over(w).isNull(),
+            "_before": F.coalesce("_before", F.lag(row).over(of_key)),
+            "_after": F.coalesce("_after", F.lead(row).over(of_key)),
         }
     )
-    row = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_v_{c}") for c in cols])
-    ends = ranged.groupBy("_part", key).agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
-    wb = Window.partitionBy(key).orderBy("_part")
-    edges = ends.select(
-        "_part", key, F.lag("_last").over(wb).alias("_before"), F.lead("_first").over(wb).alias("_after")
+    return whole.select(
+        *df.columns,
+        *[F.col(f"_before.{c}").alias(f"_prev_{c}") for c in cols],
+        *[F.col(f"_after.{c}").alias(f"_next_{c}") for c in cols],
     )
-    out = local.join(edges, ["_part", key])
-    return out.withColumns(
-        {
-            **{f"_prev_{c}": F.when(F.col("_head"), F.col(f"_before._v_{c}")).otherwise(F.col(f"_lp_{c}"))
-               for c in cols},
-            **{f"_next_{c}": F.when(F.col("_tail"), F.col(f"_after._v_{c}")).otherwise(F.col(f"_ln_{c}"))
-               for c in cols},
-        }
-    ).drop("_part", "_head", "_tail", "_before", "_after", *[f"_lp_{c}" for c in cols],
-           *[f"_ln_{c}" for c in cols])

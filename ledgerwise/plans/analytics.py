@@ -15,7 +15,7 @@ from ledgerwise.functions.parsing import month_start, utc_date
 from ledgerwise.functions.rules import merchant_name
 from ledgerwise.operators.joins import stored_lookup
 from ledgerwise.operators.latest import earliest_per_key, latest_per_key
-from ledgerwise.operators.scan import HOT_KEY_ROWS, neighbours, running_sum
+from ledgerwise.operators.scan import neighbours, running_sums
 from ledgerwise.plans import mart, staging
 from ledgerwise.warehouse import Warehouse
 
@@ -159,14 +159,8 @@ def account_running_flow(wh: Warehouse) -> DataFrame:
     fact = mart.fact_with_context(wh).select(
         "account_id", "transaction_id", "transaction_timestamp", "transaction_amount_uah"
     )
-    return running_sum(
-        fact,
-        key="account_id",
-        order=["transaction_timestamp", "transaction_id"],
-        value="transaction_amount_uah",
-        out="running_uah",
-        hot_key_rows=HOT_KEY_ROWS,
-    ).select(
+    order = ["transaction_timestamp", "transaction_id"]
+    return running_sums(fact, "account_id", order, {"running_uah": "transaction_amount_uah"}).select(
         "account_id", "transaction_id", "transaction_timestamp", "transaction_amount_uah",
         F.col("running_uah").cast(MONEY).alias("running_uah"),
     )

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerwise.functions import json as J
 from ledgerwise.operators.latest import earliest_per_key
-from ledgerwise.operators.scan import HOT_KEY_ROWS, has_hot_key, neighbours, running_sum
+from ledgerwise.operators.scan import neighbours, running_sums
 from ledgerwise.plans.staging import parse_events
 from ledgerwise.schemas import RAW_SCHEMAS
 from ledgerwise.session import configure
@@ -240,16 +240,14 @@ def read_hourly_counts(spark: SparkSession, out_root: str) -> DataFrame:
 SESSION_GAP_MINUTES = 30
 
 
-def app_sessions(
-    staged: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, hot_key_rows: int | None = HOT_KEY_ROWS
-) -> DataFrame:
+def app_sessions(staged: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Sessions per customer: events less than ``gap`` apart belong together.
 
     Each event id counts once (its earliest-landed copy). Recomputed from the staged
     log, so late events merge into the right session whatever their arrival order. A
     session starts where the gap to the previous event is at least ``gap``; session
-    numbers are running counts of starts. Both steps spread a customer with very many
-    events over balanced partitions (see ``operators.scan``).
+    numbers are running counts of starts. Both steps handle a customer's events day by
+    day (see ``operators.scan``).
     """
     events = staged.where(
         F.col("event_id").isNotNull()
@@ -258,8 +256,8 @@ def app_sessions(
     ).select("event_id", "customer_id", "event_timestamp", "_ingested_at")
     first = earliest_per_key(events, ["event_id"], ["_ingested_at"])
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
-    spread = has_hot_key(first, "customer_id", hot_key_rows)
-    prev = neighbours(first, "customer_id", ["event_timestamp", "event_id"], ["event_timestamp"], spread=spread)
+    order = ["event_timestamp", "event_id"]
+    prev = neighbours(first, "customer_id", order, ["event_timestamp"])
     flagged = prev.withColumn(
         "_new",
         F.when(
@@ -268,10 +266,7 @@ def app_sessions(
             1,
         ).otherwise(0),
     )
-    numbered = running_sum(
-        flagged, "customer_id", ["event_timestamp", "event_id"], "_new", "_session",
-        spread=spread,
-    )
+    numbered = running_sums(flagged, "customer_id", order, {"_session": "_new"})
     return numbered.groupBy("customer_id", "_session").agg(
         F.min("event_timestamp").alias("session_start"),
         (F.max("event_timestamp") + gap).alias("session_end"),

@@ -1,54 +1,61 @@
-"""Running sums stay exact when one key owns most rows (brute force comparison)."""
+"""Running sums and neighbouring rows against brute force, with a key that owns most rows."""
 
+import datetime as dt
 import random
 from decimal import Decimal
 
-from ledgerwise.operators.scan import running_sum
-
-
-def test_running_sum_matches_brute_force_with_hot_key(spark):
-    rng = random.Random(3)
-    rows = []
-    for i in range(3000):
-        key = "hot" if rng.random() < 0.6 else f"k{rng.randrange(40)}"
-        value = None if rng.random() < 0.05 else Decimal(rng.randrange(-10000, 10000)) / 100
-        rows.append((key, rng.randrange(500), f"t{i:05d}", value))
-    df = spark.createDataFrame(rows, "k string, ts int, id string, v decimal(38,9)")
-    out = running_sum(df, "k", ["ts", "id"], "v", "run", partitions=7)
-    got = {r["id"]: r["run"] for r in out.collect()}
-    expected, totals = {}, {}
-    for k, ts, i, v in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
-        totals[k] = totals.get(k, Decimal(0)) + (v or Decimal(0))
-        expected[i] = totals[k]
-    assert got == expected
-
-
-def test_neighbours_spread_path_equals_window(spark):
-    from ledgerwise.operators.scan import neighbours
-
-    rng = random.Random(9)
-    rows = [("hot" if rng.random() < 0.7 else f"k{rng.randrange(20)}", i, rng.choice(["a", "b", None]))
-            for i in range(2000)]
-    df = spark.createDataFrame(rows, "k string, ts int, v string")
-    spread = neighbours(df, "k", ["ts"], ["v"], hot_key_rows=0, partitions=6)
-    window = neighbours(df, "k", ["ts"], ["v"], hot_key_rows=10**12)
-    cols = ["k", "ts", "v", "_prev_v", "_next_v"]
-    assert sorted(spread.select(*cols).collect()) == sorted(window.select(*cols).collect())
-
-
-def test_history_and_sessions_spread_path(spark, odd):
-    from ledgerwise.operators.history import change_points
-    from ledgerwise.plans import staging
-    from ledgerwise.streaming.events import app_sessions
-    from pyspark.sql import functions as F
-
-    images = staging.clean_customer_images(spark.read.parquet(f"{odd}/raw_customers.parquet"))
-    images = images.groupBy("customer_id", "_ingested_at").agg(F.max("status").alias("status"))
-    tracked = [F.col("status")]
-    a = change_points(images, "customer_id", ["_ingested_at"], tracked, hot_key_rows=0)
-    b = change_points(images, "customer_id", ["_ingested_at"], tracked, hot_key_rows=10**12)
-    assert sorted(a.collect()) == sorted(b.collect())
-    events = staging.stg_app_events(spark.read.parquet(f"{odd}/raw_app_events.parquet"))
-    assert sorted(app_sessions(events, hot_key_rows=0).collect()) == sorted(
-        app_sessions(events, hot_key_rows=10**12).collect()
-    )
+from ledgerwise.operators.scan import neighbours, running_sums
+
+START = dt.datetime(2025, 1, 1)
+
+
+def rows_of(rng, count):
+    """(key, time, id, value) with a hot key, some rows without a key, and up to a few hundred rows a day."""
+    keys = ["hot"] * 12 + [None] + [f"k{i}" for i in range(7)]
+    return [
+        (rng.choice(keys), START + dt.timedelta(hours=rng.choice([rng.randrange(30), rng.randrange(3000)])), f"t{i:05d}",
+         None if rng.random() < 0.05 else Decimal(rng.randrange(-10000, 10000)) / 100)
+        for i in range(count)
+    ]
+
+
+def by_key(rows):
+    groups = {}
+    for row in sorted(rows, key=lambda r: r[1:3]):
+        groups.setdefault(row[0], []).append(row)
+    return groups.values()
+
+
+def test_running_sums_match_brute_force(spark):
+    rows = rows_of(random.Random(3), 3000)
+    df = spark.createDataFrame(rows, "k string, ts timestamp, id string, v decimal(38,9)")
+    ordered = {r["id"]: r["run"] for r in running_sums(df, "k", ["ts", "id"], {"run": "v"}).collect()}
+    tied = {r["id"]: r["run"] for r in running_sums(df, "k", ["ts"], {"run": "v"}).collect()}
+    expected, expected_tied = {}, {}
+    for group in by_key(rows):
+        total, at = Decimal(0), {}
+        for _, ts, i, v in group:
+            total += v or 0
+            expected[i] = at[ts] = total
+        expected_tied |= {i: at[ts] for _, ts, i, _ in group}
+    assert ordered == expected
+    assert tied == expected_tied
+
+
+def test_neighbours_match_brute_force(spark):
+    rows = rows_of(random.Random(9), 2000)
+    df = spark.createDataFrame(rows, "k string, ts timestamp, id string, v decimal(38,9)")
+    found = neighbours(df, "k", ["ts", "id"], ["id", "v"]).collect()
+    got = {r["id"]: (r["_prev_id"], r["_prev_v"], r["_next_id"], r["_next_v"]) for r in found}
+    expected = {}
+    for group in by_key(rows):
+        padded = [(None,) * 4, *group, (None,) * 4]
+        for before, row, after in zip(padded, group, padded[2:]):
+            expected[row[2]] = (*before[2:], *after[2:])
+    assert len(found) == len(rows) and got == expected
+
+
+def test_scans_of_no_rows(spark):
+    none = spark.createDataFrame([], "k string, ts timestamp, v long")
+    assert running_sums(none, "k", ["ts"], {"run": "v"}).count() == 0
+    assert neighbours(none, "k", ["ts"], ["v"]).count() == 0
