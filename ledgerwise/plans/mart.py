@@ -200,15 +200,19 @@ def latest_mcc_descriptions(stg_mcc_directory: DataFrame) -> DataFrame:
     )
 
 
-def dim_merchant(stg_transactions: DataFrame, stg_mcc_directory: DataFrame) -> DataFrame:
+def distinct_merchants(stg_transactions: DataFrame) -> DataFrame:
     """Merchants inferred from descriptions: one row per (mcc, extracted name)."""
-    merchants = (
+    return (
         stg_transactions.where(is_merchant_mcc(F.col("mcc")))
         .select("mcc", merchant_name(F.col("description")).alias("merchant_name"))
         .distinct()
     )
+
+
+def dim_merchant(stg_transactions: DataFrame, stg_mcc_directory: DataFrame) -> DataFrame:
+    """Every merchant with its code's latest description."""
     lookup = stored_lookup(latest_mcc_descriptions(stg_mcc_directory))
-    return merchants.join(lookup, "mcc", "left").select(
+    return distinct_merchants(stg_transactions).join(lookup, "mcc", "left").select(
         merchant_key().alias("merchant_key"), "mcc", "merchant_name", "category"
     )
 

@@ -8,6 +8,8 @@ become NULL here and are listed by the quarantine report instead of failing the
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -158,16 +160,20 @@ EVENT_FIELDS = {
 }
 
 
-def parse_events(raw_app_events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def parse_events(
+    raw_app_events: DataFrame, carry: tuple[str, ...] = (), more: Mapping[str, str] | None = None
+) -> DataFrame:
     """Parse each event whose payload is a JSON object into envelope and detail fields.
 
-    ``carry`` names input columns to pass through after the staged columns. The payload
-    is parsed once; each field is extracted once and then typed.
+    ``carry`` names input columns to pass through after the staged columns, ``more`` further
+    fields to read as text, with their paths. The payload is parsed once; each field is
+    extracted once and then typed.
     """
+    more = more or {}
     docs = J.with_document(raw_app_events, "event_payload")
     doc = F.col("_doc")
     fields = docs.where(J.is_object_doc(F.col("event_payload"), doc)).select(
-        *[J.field(doc, path).alias(name) for name, path in EVENT_FIELDS.items()],
+        *[J.field(doc, path).alias(name) for name, path in {**EVENT_FIELDS, **more}.items()],
         J.field(doc, "$.details").alias("_details"),
         "_ingested_at",
         "_source_system",
@@ -185,6 +191,7 @@ def parse_events(raw_app_events: DataFrame, carry: tuple[str, ...] = ()) -> Data
         "_ingested_at",
         "_source_system",
         *carry,
+        *[J.scalar_text(F.col(name)).alias(name) for name in more],
     )
 
 
