@@ -35,3 +35,8 @@ def test_compat_fact_duplicates_as_written(spark, small):
     compat = mart.fact_transactions_compat(wh)
     # Merchants are joined on the code alone: a transaction repeats per merchant of its code.
     assert compat.groupBy("transaction_id").count().where("count > 1").count() > 0
+
+
+def test_compat_fact_is_not_shuffled_by_merchant_code(spark, small):
+    plan = mart.fact_transactions_compat(Warehouse(spark, small))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(mcc" not in plan
