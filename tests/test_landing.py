@@ -54,3 +54,12 @@ def test_rate_responses_keep_whole_documents(spark):
     assert [r["rates_payload"] for r in landed] == [body, body]
     assert {(str(r["_request_date"]), r["_source_system"]) for r in landed} == {("2024-01-01", "FX_API")}
     assert len({r["_ingested_at"] for r in landed}) == 1
+
+
+def test_many_small_files_land_in_few(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in range(300):  # made-up events
+        write(f"{root}/src/APP_STREAM/{1704067200000000 + i}.txt", f'{{"eventId": "e{i}"}}\n')
+    landed = land(spark, "raw_app_events", f"{root}/src", f"{root}/table", f"{root}/ck")
+    assert landed.select("event_payload", "_ingested_at").distinct().count() == 300
+    assert len(landed.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
