@@ -11,11 +11,9 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerwise.functions import json as J
 from ledgerwise.operators.latest import earliest_per_key
@@ -103,61 +101,69 @@ def read_staged(spark: SparkSession, out_root: str) -> DataFrame:
 # Re-delivery deduplication with a bounded horizon --------------------------------------
 
 DEDUPE_HORIZON = timedelta(hours=3)
-_DEDUPE_IN = STAGED_COLUMNS + ["event_payload"]
 
 
-def _dedupe_group(key, batches, state: GroupState):
-    """Keep a copy unless a kept copy of the same event landed at most the horizon before.
+def kept_instants(copies: DataFrame, last_kept: DataFrame, horizon: timedelta = DEDUPE_HORIZON) -> DataFrame:
+    """Per event id of ``copies``, the instants whose copy is kept, in epoch microseconds.
 
-    Copies at one instant compete: only the least payload text can be kept. State is
-    the last kept instant; it expires once the stream has moved past the horizon.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values(["_ingested_at", "event_payload"], kind="stable")
-    pdf = pdf.drop_duplicates(subset=["_ingested_at"], keep="first")
-    # Instants arrive as UTC wall times (the session time zone); work in epoch micros.
-    micros = pdf["_ingested_at"].astype("datetime64[us]").astype("int64").to_numpy()
-    horizon = int(DEDUPE_HORIZON.total_seconds() * 1_000_000)
-    last = int(state.get[0]) if state.exists else None
-    keep = []
-    for i, at in zip(pdf.index, micros):
-        if last is None or at - last > horizon:
-            keep.append(i)
-            last = int(at)
-    state.update((last,))
-    state.setTimeoutTimestamp((last + horizon) // 1000 + 1)
-    if keep:
-        yield pdf.loc[keep, STAGED_COLUMNS]
+    A copy is kept unless a kept copy of the same event landed at most the horizon before.
+    ``last_kept`` (event_id, last) holds the last kept instants of earlier batches. Returns
+    event_id and ``kept``, an array that starts with that earlier instant or NULL."""
+    landed = copies.groupBy("event_id").agg(
+        F.sort_array(F.collect_set(F.unix_micros("_ingested_at"))).alias("_landed")
+    )
+    micros = int(horizon.total_seconds() * 1_000_000)
+
+    def add(kept, at):
+        return F.when(at - F.element_at(kept, -1) <= micros, kept).otherwise(F.concat(kept, F.array(at)))
+
+    return landed.join(last_kept, "event_id", "left").select(
+        "event_id", F.aggregate("_landed", F.array("last"), add).alias("kept")
+    )
 
 
 def dedupe_events_stream(
     spark: SparkSession, raw_dir: str, out_dir: str, checkpoint: str, max_files: int | None = None
 ) -> None:
-    """Drop re-delivered events within a three-hour horizon of the kept copy."""
+    """Drop re-delivered events within a three-hour horizon of the kept copy.
+
+    Copies at one instant compete: only the least payload text can be kept. Each batch stores
+    the last kept instants that later loads can still be near to, beside the checkpoint.
+    """
     configure(spark)
-    raw = read_event_log_stream(spark, raw_dir, max_files)
-    staged = (
-        parse_events(raw, carry=("event_payload",))
-        .where(F.col("event_id").isNotNull())
-        .withWatermark("_ingested_at", "0 seconds")
-    )
-    kept = staged.groupBy("event_id").applyInPandasWithState(
-        _dedupe_group,
-        outputStructType=STAGED_SCHEMA,
-        stateStructType="last_kept_micros long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
+    state = f"{checkpoint.rstrip('/')}-kept"
+    no_state = "event_id string, last long"
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        staged = parse_events(batch, carry=("event_payload",)).where(F.col("event_id").isNotNull())
+        copies = earliest_per_key(staged, ["event_id", "_ingested_at"], ["event_payload"]).persist()
+        try:
+            earlier = read_batches(session, state, before=batch_id)
+            if earlier is None:
+                before = session.createDataFrame([], no_state)
+            else:
+                before = earlier.where(F.col("batch_id") == batch_id - 1).select("event_id", "last")
+            decided = kept_instants(copies, before)
+            kept = copies.join(decided, "event_id").where(
+                F.array_contains(F.slice("kept", 2, F.size("kept")), F.unix_micros("_ingested_at"))
+            )
+            write_batch(kept.select(*STAGED_COLUMNS), out_dir, batch_id)
+            newest = copies.agg(F.unix_micros(F.max("_ingested_at"))).first()[0]
+            last = decided.select("event_id", F.element_at("kept", -1).alias("last")).unionByName(before)
+            last = last.groupBy("event_id").agg(F.max("last").alias("last"))
+            if newest is not None:
+                last = last.where(F.col("last") >= newest - int(DEDUPE_HORIZON.total_seconds() * 1_000_000))
+            write_batch(last, state, batch_id)
+        finally:
+            copies.unpersist()
+
+    stream = read_event_log_stream(spark, raw_dir, max_files)
     _run(
-        kept.writeStream.format("parquet")
+        stream.writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(out_dir)
+        .start()
     )
 
 

@@ -76,6 +76,14 @@ def test_dedupe_matches_brute_force_for_any_batching(spark):
         assert got == expected, files
 
 
+def test_a_load_split_over_batches_loses_no_event(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for rows in ([(payload("e1", 0), 1)], [(payload("e2", 0), 1), (payload("e1", 0), 1)]):
+        write_loads(spark, rows, f"{root}/raw", 1)
+        events.dedupe_events_stream(spark, f"{root}/raw", f"{root}/out", f"{root}/ck")
+    assert sorted(r["event_id"] for r in spark.read.parquet(f"{root}/out").collect()) == ["e1", "e2"]
+
+
 def test_hourly_counts_do_not_depend_on_batching(spark):
     rows = [(payload(f"e{i}", m, kind="screen_view"), land)
             for i, (m, land) in enumerate([(0, 1), (30, 31), (200, 201), (10, 202), (50, 203),
