@@ -40,3 +40,13 @@ def test_compat_fact_duplicates_as_written(spark, small):
 def test_compat_fact_is_not_shuffled_by_merchant_code(spark, small):
     plan = mart.fact_transactions_compat(Warehouse(spark, small))._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(mcc" not in plan
+
+
+def test_compat_fact_keeps_merchants_out_of_shuffles_whatever_their_size(spark, small):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        test_compat_fact_is_not_shuffled_by_merchant_code(spark, small)
+    finally:
+        spark.conf.set(setting, before)
