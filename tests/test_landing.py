@@ -5,7 +5,8 @@ import io
 import os
 import tempfile
 
-from ledgerwise.sources.landing import land, read_landed, start_landing
+from ledgerwise.sources import landing
+from ledgerwise.sources.landing import land, read_landed, read_source_batch, start_landing
 
 
 def write(path, text):
@@ -63,3 +64,23 @@ def test_many_small_files_land_in_few(spark):
     landed = land(spark, "raw_app_events", f"{root}/src", f"{root}/table", f"{root}/ck")
     assert landed.select("event_payload", "_ingested_at").distinct().count() == 300
     assert len(landed.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+
+
+def test_small_and_large_event_loads_give_the_same_lines(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up events, with blank lines, a carriage return and a last line that isn't ended.
+    texts = ["", "\n", ' {"a": 1}\n\n{"b": "ї"}\r\n', '{"c": 1}\n' * 20 + "last"]
+    for i, text in enumerate(texts):
+        write(f"{root}/src/APP_STREAM/{1704067200000000 + i}.txt", text)
+    expected = sorted((i, line) for i, text in enumerate(texts) for line in text.removesuffix("\n").split("\n") if text)
+    for limit in (landing.WHOLE_LOAD_BYTES, 50, 0):
+        monkeypatch.setattr(landing, "WHOLE_LOAD_BYTES", limit)
+        rows = read_source_batch(spark, "raw_app_events", f"{root}/src").collect()
+        assert sorted((r["_ingested_at"].microsecond, r["event_payload"]) for r in rows) == expected
+
+
+def test_small_event_loads_are_read_whole(spark, capsys):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write(f"{root}/src/APP_STREAM/1704067200000000.txt", "{}\n")
+    read_source_batch(spark, "raw_app_events", f"{root}/src").explain()
+    assert "binaryfile" in capsys.readouterr().out.lower()
