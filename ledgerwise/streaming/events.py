@@ -219,9 +219,14 @@ def hourly_counts_stream(
         prior = None
         if progress is not None:
             prior = progress.agg(F.max("max_event_micros")).first()[0]
-        counts, running = hourly_counts_of_batch(parse_events(batch), prior)
-        write_batch(counts, f"{out_root}/counts", batch_id)
-        write_batch(running, f"{out_root}/progress", batch_id)
+        # Kept, as the payloads would otherwise be parsed anew for each of the steps below.
+        staged = parse_events(batch).select("_ingested_at", "event_timestamp", "event_type").persist()
+        try:
+            counts, running = hourly_counts_of_batch(staged, prior)
+            write_batch(counts, f"{out_root}/counts", batch_id)
+            write_batch(running, f"{out_root}/progress", batch_id)
+        finally:
+            staged.unpersist()
 
     stream = read_event_log_stream(spark, raw_dir, max_files)
     _run(

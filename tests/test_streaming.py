@@ -124,3 +124,18 @@ def test_staged_stream_equals_batch_staging(spark, odd):
     raw.where(F.col("_ingested_at") >= cut).coalesce(1).write.mode("append").parquet(f"{root}/raw")
     events.stage_events_stream(spark, f"{root}/raw", f"{root}/out", f"{root}/ck")
     assert_matches_sql(events.read_staged(spark, f"{root}/out"), odd, streams_sql.STAGED_EVENTS)
+
+
+def test_hourly_counts_parse_a_batch_once(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_loads(spark, [(payload("e1", 0), 1), (payload("e2", 5), 6)], f"{root}/raw", 1)
+    kept, count = [], events.hourly_counts_of_batch
+
+    def watched(staged, *args):
+        kept.append(staged.storageLevel.useMemory)
+        return count(staged, *args)
+
+    monkeypatch.setattr(events, "hourly_counts_of_batch", watched)
+    events.hourly_counts_stream(spark, f"{root}/raw", f"{root}/out", f"{root}/ck")
+    assert kept == [True]
+    assert [r["event_count"] for r in events.read_hourly_counts(spark, f"{root}/out").collect()] == [2]
