@@ -10,8 +10,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ledgerwise.schemas import RAW_SCHEMAS
-from ledgerwise.streaming import events, streams_sql
-from tests.conftest import assert_matches_sql, duckdb_rows, spark_rows
+from ledgerwise.streaming import events, facts, streams_sql
+from ledgerwise.warehouse import Warehouse
+from tests.conftest import assert_matches_sql, duckdb_rows, raw_rows, spark_rows
 
 T0 = dt.datetime(2025, 3, 1, 0, 0)
 
@@ -139,3 +140,27 @@ def test_hourly_counts_parse_a_batch_once(spark, monkeypatch):
     events.hourly_counts_stream(spark, f"{root}/raw", f"{root}/out", f"{root}/ck")
     assert kept == [True]
     assert [r["event_count"] for r in events.read_hourly_counts(spark, f"{root}/out").collect()] == [2]
+
+
+def test_fact_stream_finds_first_images_once(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landed = {"_ingested_at": T0, "_source_system": "CORE"}
+    tables = {
+        "raw_customers": {"id": "c1", "first_name": "Olena", "status": "ACTIVE", **landed},
+        "raw_accounts": {"id": "a1", "customer_id": "c1", "currency": "UAH", **landed},
+        "raw_transactions": {"transaction_id": "t1", "account_id": "a1", **landed},
+    }
+    for name, row in tables.items():  # made-up rows
+        raw_rows(spark, name, row).write.parquet(f"{root}/{name}.parquet")
+    spark.createDataFrame([], RAW_SCHEMAS["raw_rates"]).write.parquet(f"{root}/raw_rates.parquet")
+    kept, clean = [], facts.staging.clean_transactions
+
+    def watched(firsts):
+        kept.append(firsts.storageLevel.useMemory)
+        return clean(firsts)
+
+    monkeypatch.setattr(facts.staging, "clean_transactions", watched)
+    static = facts.build_static_side(Warehouse(spark, root))
+    facts.fact_stream(spark, f"{root}/raw_transactions.parquet", static, f"{root}/out", f"{root}/ck")
+    assert kept == [True]
+    assert [r["transaction_id"] for r in spark.read.parquet(f"{root}/out/seen").collect()] == ["t1"]
