@@ -69,7 +69,8 @@ def stage_events_stream(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(parse_events(batch), f"{out_root}/staged", batch_id)
-        bad = batch.where(~F.coalesce(J.is_object_text(F.col("event_payload")), F.lit(False)))
+        docs = J.with_document(batch, "event_payload")
+        bad = docs.where(~F.coalesce(J.is_object_doc(F.col("event_payload"), F.col("_doc")), F.lit(False)))
         write_batch(
             bad.select(
                 F.lit("raw_app_events").alias("source_table"),

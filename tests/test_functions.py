@@ -70,6 +70,16 @@ def test_json_fields(spark):
     assert [r["obj"] for r in row] == [True, False, False]
 
 
+def test_scalar_texts_need_no_schema(spark):
+    # Made-up values, among them strings that look like other types.
+    values = {'"{}"': "{}", '"null"': "null", '"say \\"x\\""': 'say "x"', "1.50": "1.5", "-0.0000001": "-0.0000001",
+              "false": "false", '""': "", "null": None, "[]": None, "{}": None}
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    found = df.select("v", J.scalar_text(J.parse(F.col("v"))).alias("text"))
+    assert {r["v"]: r["text"] for r in found.collect()} == values
+    assert "schema" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_json_must_be_one_whole_document(spark):
     # Deliberately malformed payloads, made up for the test.
     bad = ['{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1},"end"] x', '', ' ']

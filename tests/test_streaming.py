@@ -127,6 +127,23 @@ def test_staged_stream_equals_batch_staging(spark, odd):
     assert_matches_sql(events.read_staged(spark, f"{root}/out"), odd, streams_sql.STAGED_EVENTS)
 
 
+def test_staged_stream_parses_a_payload_once_for_each_table(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # The second payload is malformed on purpose.
+    write_loads(spark, [(payload("e1", 0), 1), ("{broken", 6)], f"{root}/raw", 1)
+    parses, write = {}, events.write_batch
+
+    def watched(df, folder, batch_id):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        parses[folder.rsplit("/", 1)[1]] = plan.count("parseJson")
+        write(df, folder, batch_id)
+
+    monkeypatch.setattr(events, "write_batch", watched)
+    events.stage_events_stream(spark, f"{root}/raw", f"{root}/out", f"{root}/ck")
+    assert parses == {"staged": 1, "quarantine": 1}
+    assert [r["bad_value"] for r in spark.read.parquet(f"{root}/out/quarantine").collect()] == ["{broken"]
+
+
 def test_hourly_counts_parse_a_batch_once(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write_loads(spark, [(payload("e1", 0), 1), (payload("e2", 5), 6)], f"{root}/raw", 1)
