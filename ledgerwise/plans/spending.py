@@ -13,11 +13,14 @@ from ledgerwise.operators.joins import stored_lookup
 from ledgerwise.operators.latest import latest_per_key
 from ledgerwise.operators.scan import neighbours, running_sums
 from ledgerwise.plans import mart, staging
+from ledgerwise.session import checkpoint_root
 from ledgerwise.warehouse import Warehouse
 
 MONEY = "decimal(38,9)"
 NO_CATEGORY = "Uncategorised"
 CUBE = ["month_start", "category", "transaction_type", "account_type"]
+#: Sums that one task takes to all subsets of the cube's dimensions: its memory doesn't grow with the data.
+CUBE_ROWS = 25_000
 CASH_OUT = ("ATM Withdrawal", "P2P Transfer")
 
 
@@ -96,10 +99,20 @@ def spending_cube(wh: Warehouse) -> DataFrame:
         .withColumn("category", F.coalesce("category", F.lit(NO_CATEGORY)))
         .groupBy(*CUBE, "owner_id").agg(*sums)
     )
+    # All of a customer's sums are in one partition, so their subsets need no further shuffle.
+    checkpoint_root(wh.spark)
+    by_customer = by_customer.checkpoint()
+    parts = by_customer.count() // CUBE_ROWS + 1
     subsets = [[c for i, c in enumerate(CUBE) if chosen >> i & 1] for chosen in range(2 ** len(CUBE))]
-    named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
-    each = by_customer.groupingSets([[*map(F.col, s), F.col("owner_id")] for s in subsets], *CUBE, "owner_id").agg(
-        named.alias("grouped_by"), *sums
+    kinds = dict(by_customer.dtypes)
+    cells = F.inline(F.array(*[
+        F.struct(F.lit(",".join(s)).alias("grouped_by"),
+                 *[(F.col(c) if c in s else F.lit(None).cast(kinds[c])).alias(c) for c in CUBE])
+        for s in subsets
+    ]))
+    each = (
+        by_customer.repartition(parts, "owner_id").select("owner_id", "transaction_count", "debit", cells)
+        .groupBy("grouped_by", *CUBE, "owner_id").agg(*sums)
     )
     return each.groupBy("grouped_by", *CUBE).agg(
         F.sum("transaction_count").alias("transaction_count"),

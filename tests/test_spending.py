@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -34,6 +35,15 @@ def test_merchant_history_matches_reference_and_dimension(spark, odd):
     assert spark_rows(history.where("is_current").select(*merchants.columns)) == spark_rows(merchants)
 
 
+def test_the_cube_splits_its_work_by_rows(spark, odd, monkeypatch):
+    monkeypatch.setattr(spending, "CUBE_ROWS", 100)
+    cube = spending.run_spending_cube(spark, odd)
+    assert_matches_sql(cube, odd, spending_sql.SPENDING_CUBE)
+    plan = cube._jdf.queryExecution().optimizedPlan()
+    parts = int(re.search(r"RepartitionByExpression \[owner_id#\d+\], (\d+)", plan.toString()).group(1))
+    assert parts > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_wordings_that_come_back_are_versions_of_their_own(spark):
     loads = [("5411", text, dt.datetime(2025, 1, day)) for day, text in [(1, "A"), (2, "A"), (3, "B"), (3, "AB"), (4, "A")]]
     directory = staging.stg_mcc_directory(spark.createDataFrame(
