@@ -181,3 +181,21 @@ def test_fact_stream_finds_first_images_once(spark, monkeypatch):
     facts.fact_stream(spark, f"{root}/raw_transactions.parquet", static, f"{root}/out", f"{root}/ck")
     assert kept == [True]
     assert [r["transaction_id"] for r in spark.read.parquet(f"{root}/out/seen").collect()] == ["t1"]
+
+
+def test_first_images_shuffle_a_batch_once(spark):
+    batch = raw_rows(
+        spark, "raw_transactions",
+        {"transaction_id": "t1", "description": "later", "_ingested_at": "2025-03-02 00:00:00"},
+        {"transaction_id": "t1", "description": "a", "_ingested_at": "2025-03-01 00:00:00"},
+        {"transaction_id": "t1", "description": "b", "_ingested_at": "2025-03-01 00:00:00"},
+        {"transaction_id": "t1", "_ingested_at": "2025-03-01 00:00:00"},
+        {"transaction_id": "t2", "description": "only", "_ingested_at": "1969-12-31 23:00:00"},
+    )
+    firsts = facts.first_images(batch)
+    assert firsts.columns == batch.columns
+    found = {r["transaction_id"]: (r["description"], str(r["landed"])) for r in firsts.select(
+        "transaction_id", "description", F.col("_ingested_at").cast("string").alias("landed")).collect()}
+    assert found == {"t1": ("b", "2025-03-01 00:00:00"), "t2": ("only", "1969-12-31 23:00:00")}
+    plan = firsts._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan
